@@ -13,23 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehop.functions.text import field, has_outer_whitespace, split_fields, strip_outer
+from ratehop.functions.text import WHITESPACE_CLASS, field, has_outer_whitespace, split_fields, strip_outer
 from ratehop.sources.ratings import fail_unless
 
-EDGE_ID_PATTERN = r"^[0-9]+$"
+# Two unsigned integers separated by one comma, optionally wrapped in white space.
+EDGE_LINE_PATTERN = rf"^{WHITESPACE_CLASS}*[0-9]+,[0-9]+{WHITESPACE_CLASS}*$"
 
 
 def _edge_parts(line_col: str):
-    parts = split_fields(strip_outer(F.col(line_col)))
+    line = F.col(line_col)
+    parts = split_fields(strip_outer(line))
     a, b = field(parts, 1), field(parts, 2)
-    ok = F.coalesce(
-        (F.size(parts) == 2)
-        & a.rlike(EDGE_ID_PATTERN)
-        & b.rlike(EDGE_ID_PATTERN)
-        & a.try_cast("bigint").isNotNull()
-        & b.try_cast("bigint").isNotNull(),
-        F.lit(False),
-    )
+    # Only a run of 19 or more digits can overflow 64 bits; only then are the ids cast.
+    fits = a.try_cast("bigint").isNotNull() & b.try_cast("bigint").isNotNull()
+    ok = F.coalesce(line.rlike(EDGE_LINE_PATTERN) & (~line.rlike("[0-9]{19}") | fits), F.lit(False))
     return a, b, ok
 
 

@@ -27,14 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehop.functions.text import (
-    field,
-    is_int_text,
-    is_num_text,
-    split_fields,
-    strip_outer,
-    trim_blanks,
-)
+from ratehop.functions.text import field, split_fields, strip_outer, trim_blanks
 
 RULES = ("whole", "dated", "exact", "loose")
 
@@ -43,23 +36,39 @@ def _parts(line: Column, strip: bool) -> Column:
     return split_fields(strip_outer(line) if strip else line)
 
 
+_INT = r"-?[0-9]+"
+_NUM = r"-?[0-9]+(\.[0-9]+)?"
+_REST = r"(,.*)?"
+# One anchored pattern per rule describes the fields it needs; ``(?s)`` lets the rest of
+# the line hold any character. Checking the shape with a single regular expression is
+# several times cheaper than splitting the line and testing each field.
+RULE_PATTERNS = {
+    "whole": rf"(?s)^{_INT},{_INT},{_INT}{_REST}$",
+    "dated": rf"(?s)^{_INT},{_INT},{_NUM},[^,]{{4,}}{_REST}$",
+    "exact": rf"(?s)^{_INT},[^,]*, *{_NUM} *,[^,]*$",
+    "loose": rf"(?s)^{_INT},[^,]*, *{_NUM} *{_REST}$",
+}
+# Integer fields of each rule that must fit in 64 bits.
+RULE_INT_FIELDS = {"whole": (1, 2, 3), "dated": (1, 2), "exact": (1,), "loose": (1,)}
+
+
 def rule_check(rule: str, line: str | Column = "line", *, strip: bool = False) -> Column:
-    """Boolean column: does the line pass ``rule``? Never NULL (a NULL line fails)."""
-    text = F.col(line) if isinstance(line, str) else line
-    parts = _parts(text, strip)
-    n = F.size(parts)
-    f1, f2, f3, f4 = (field(parts, i) for i in (1, 2, 3, 4))
-    if rule == "whole":
-        ok = (n >= 3) & is_int_text(f1) & is_int_text(f2) & is_int_text(f3)
-    elif rule == "dated":
-        ok = (n >= 4) & is_int_text(f1) & is_int_text(f2) & is_num_text(f3) & (F.length(f4) >= 4)
-    elif rule == "exact":
-        ok = (n == 4) & is_int_text(f1) & is_num_text(trim_blanks(f3))
-    elif rule == "loose":
-        ok = (n >= 3) & is_int_text(f1) & is_num_text(trim_blanks(f3))
-    else:
+    """Boolean column: does the line pass ``rule``? Never NULL (a NULL line fails).
+
+    The shape test is one regular expression. Only lines holding a run of 19 or more
+    digits can overflow 64 bits, and only for those are the integer fields cast.
+    """
+    if rule not in RULE_PATTERNS:
         raise ValueError(f"unknown rating rule {rule!r}; expected one of {RULES}")
-    return F.coalesce(text.isNotNull() & ok, F.lit(False))
+    text = F.col(line) if isinstance(line, str) else line
+    if strip:
+        text = strip_outer(text)
+    parts = split_fields(text)
+    fits = F.lit(True)
+    for i in RULE_INT_FIELDS[rule]:
+        fits = fits & field(parts, i).try_cast("bigint").isNotNull()
+    ok = text.rlike(RULE_PATTERNS[rule]) & (~text.rlike("[0-9]{19}") | fits)
+    return F.coalesce(ok, F.lit(False))
 
 
 def _typed_columns(rule: str, line: Column, strip: bool) -> list[Column]:

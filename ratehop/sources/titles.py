@@ -51,9 +51,8 @@ def parse_titles(
         text = strip_outer(text)
     parts = split_fields(text, 3)
     f1, f2, f3 = field(parts, 1), field(parts, 2), field(parts, 3)
-    ok = is_int_text(f1)
-    if require_title:
-        ok = ok & (F.size(parts) >= 3)
+    shape = r"(?s)^-?[0-9]+,[^,]*,.*$" if require_title else r"(?s)^-?[0-9]+(,.*)?$"
+    ok = F.coalesce(text.rlike(shape) & (~f1.rlike("[0-9]{19}") | f1.try_cast("bigint").isNotNull()), F.lit(False))
     year = f2 if missing_year is None else F.when(f2 == F.lit(missing_year), F.lit(None).cast("string")).otherwise(f2)
     title = F.coalesce(f3, F.lit(""))
     if strip_leading_commas:
