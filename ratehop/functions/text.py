@@ -21,9 +21,13 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same white-space characters as a plain set, for trimming without a regular expression.
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
+
+
 def strip_outer(c: str | Column) -> Column:
-    """Remove white space (including tabs and carriage returns) at both ends."""
-    return F.regexp_replace(col_of(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove white space (blank, tab, newline, vertical tab, form feed, return) at both ends."""
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def trim_blanks(c: str | Column) -> Column:
