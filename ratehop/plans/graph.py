@@ -117,6 +117,11 @@ def distance_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.distance_histogram(hop_distances_from_one(spark, tables_dir))
 
 
+def histogram_lines(histogram: DataFrame) -> DataFrame:
+    """Report lines ``(distance, count)``."""
+    return histogram.select(F.format_string("(%d, %d)", F.col("distance"), F.col("vertices")).alias("line"))
+
+
 def reachable_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hop distance from account 1 to every account it reaches, with no hop limit."""
     return _search(spark, tables_dir, ONE_SOURCE, max_hops=None).run()

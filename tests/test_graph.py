@@ -124,3 +124,19 @@ def test_adjacency_and_vertex_set(spark, workdir):
     assert verts == {1: (True, True), 2: (False, True), 3: (False, True), 4: (False, True), 5: (True, False)}
     report = jobs.edge_quality_report(spark, tables).first().asDict()
     assert report == {"lines": 5, "padded_lines": 0, "distinct_edges": 4, "self_loops": 1, "repeated_lines": 1, "vertices": 5}
+
+
+def test_five_relaxation_rounds_equal_the_search(spark, workdir):
+    rng = random.Random(17)
+    pairs = [(rng.randrange(80), rng.randrange(80)) for _ in range(240)] + [(0, 1), (3, 3)]
+    edges = edge_frame(spark, pairs)
+    state = g.init_distances(g.vertex_set(edges), [0])
+    for _ in range(5):
+        state = g.relax_once(state, edges)
+    relaxed = {r.vertex: r.distance for r in g.reachable(state).collect()}
+    assert relaxed == run(spark, pairs, [0], workdir, max_hops=5) == bfs(pairs, [0], 5)
+
+
+def test_histogram_lines(spark):
+    hist = spark.createDataFrame([(0, 1), (1, 2)], "distance int, vertices bigint")
+    assert [r.line for r in jobs.histogram_lines(hist).collect()] == ["(0, 1)", "(1, 2)"]
