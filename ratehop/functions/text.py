@@ -50,6 +50,16 @@ def field(parts: Column, i: int) -> Column:
     return F.get(parts, i - 1)
 
 
+def nth_field(c: str | Column, n: int) -> Column:
+    """The n-th (1-based) comma field, for a line already known to have at least n fields.
+
+    ``substring_index`` scans the UTF-8 bytes directly, which is much cheaper than
+    splitting the whole line into an array.
+    """
+    text = col_of(c)
+    return F.substring_index(F.substring_index(text, ",", n), ",", -1) if n > 1 else F.substring_index(text, ",", 1)
+
+
 def is_int_text(c: Column) -> Column:
     """True when the text is an integer that fits in 64 bits; False otherwise (never NULL)."""
     return F.coalesce(c.rlike(INT_PATTERN) & c.try_cast("bigint").isNotNull(), F.lit(False))

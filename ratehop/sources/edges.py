@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehop.functions.text import WHITESPACE_CLASS, field, has_outer_whitespace, split_fields, strip_outer
+from ratehop.functions.text import WHITESPACE_CLASS, has_outer_whitespace, strip_outer
 from ratehop.sources.ratings import fail_unless
 
 # Two unsigned integers separated by one comma, optionally wrapped in white space.
@@ -22,8 +22,9 @@ EDGE_LINE_PATTERN = rf"^{WHITESPACE_CLASS}*[0-9]+,[0-9]+{WHITESPACE_CLASS}*$"
 
 def _edge_parts(line_col: str):
     line = F.col(line_col)
-    parts = split_fields(strip_outer(line))
-    a, b = field(parts, 1), field(parts, 2)
+    text = strip_outer(line)
+    # Read only after the shape test, so each line holds exactly one comma.
+    a, b = F.substring_index(text, ",", 1), F.substring_index(text, ",", -1)
     # Only a run of 19 or more digits can overflow 64 bits; only then are the ids cast.
     fits = a.try_cast("bigint").isNotNull() & b.try_cast("bigint").isNotNull()
     ok = F.coalesce(line.rlike(EDGE_LINE_PATTERN) & (~line.rlike("[0-9]{19}") | fits), F.lit(False))

@@ -27,27 +27,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehop.functions.text import field, split_fields, strip_outer, trim_blanks
+from ratehop.functions.text import field, nth_field, split_fields, strip_outer, trim_blanks
 
 RULES = ("whole", "dated", "exact", "loose")
 
 
-def _parts(line: Column, strip: bool) -> Column:
-    return split_fields(strip_outer(line) if strip else line)
-
-
 _INT = r"-?[0-9]+"
+_SHORT_INT = r"-?[0-9]{1,18}"
 _NUM = r"-?[0-9]+(\.[0-9]+)?"
 _REST = r"(,.*)?"
-# One anchored pattern per rule describes the fields it needs; ``(?s)`` lets the rest of
-# the line hold any character. Checking the shape with a single regular expression is
-# several times cheaper than splitting the line and testing each field.
-RULE_PATTERNS = {
-    "whole": rf"(?s)^{_INT},{_INT},{_INT}{_REST}$",
-    "dated": rf"(?s)^{_INT},{_INT},{_NUM},[^,]{{4,}}{_REST}$",
-    "exact": rf"(?s)^{_INT},[^,]*, *{_NUM} *,[^,]*$",
-    "loose": rf"(?s)^{_INT},[^,]*, *{_NUM} *{_REST}$",
-}
+
+
+def _rule_patterns(i: str) -> dict[str, str]:
+    # One anchored pattern per rule describes the fields it needs; ``(?s)`` lets the rest of
+    # the line hold any character.
+    return {
+        "whole": rf"(?s)^{i},{i},{i}{_REST}$",
+        "dated": rf"(?s)^{i},{i},{_NUM},[^,]{{4,}}{_REST}$",
+        "exact": rf"(?s)^{i},[^,]*, *{_NUM} *,[^,]*$",
+        "loose": rf"(?s)^{i},[^,]*, *{_NUM} *{_REST}$",
+    }
+
+
+RULE_PATTERNS = _rule_patterns(_INT)
+# The same shapes with integers of at most 18 digits, which always fit in 64 bits.
+SHORT_RULE_PATTERNS = _rule_patterns(_SHORT_INT)
 # Integer fields of each rule that must fit in 64 bits.
 RULE_INT_FIELDS = {"whole": (1, 2, 3), "dated": (1, 2), "exact": (1,), "loose": (1,)}
 
@@ -55,8 +59,9 @@ RULE_INT_FIELDS = {"whole": (1, 2, 3), "dated": (1, 2), "exact": (1,), "loose":
 def rule_check(rule: str, line: str | Column = "line", *, strip: bool = False) -> Column:
     """Boolean column: does the line pass ``rule``? Never NULL (a NULL line fails).
 
-    The shape test is one regular expression. Only lines holding a run of 19 or more
-    digits can overflow 64 bits, and only for those are the integer fields cast.
+    Checking the shape with one regular expression is several times cheaper than
+    splitting the line and testing each field. A line whose integers have at most 18
+    digits passes on that one test; only longer integers are cast to check their range.
     """
     if rule not in RULE_PATTERNS:
         raise ValueError(f"unknown rating rule {rule!r}; expected one of {RULES}")
@@ -67,13 +72,14 @@ def rule_check(rule: str, line: str | Column = "line", *, strip: bool = False) -
     fits = F.lit(True)
     for i in RULE_INT_FIELDS[rule]:
         fits = fits & field(parts, i).try_cast("bigint").isNotNull()
-    ok = text.rlike(RULE_PATTERNS[rule]) & (~text.rlike("[0-9]{19}") | fits)
+    ok = text.rlike(SHORT_RULE_PATTERNS[rule]) | (text.rlike(RULE_PATTERNS[rule]) & fits)
     return F.coalesce(ok, F.lit(False))
 
 
 def _typed_columns(rule: str, line: Column, strip: bool) -> list[Column]:
-    parts = _parts(line, strip)
-    f1, f2, f3, f4 = (field(parts, i) for i in (1, 2, 3, 4))
+    # Only called on lines that passed the rule, so every field read here exists.
+    text = strip_outer(line) if strip else line
+    f1, f2, f3, f4 = (nth_field(text, i) for i in (1, 2, 3, 4))
     movie_id = f1.try_cast("bigint").alias("movie_id")
     if rule == "whole":
         return [movie_id, f2.try_cast("bigint").alias("user_id"), f3.try_cast("bigint").try_cast("int").alias("rating")]
