@@ -7,7 +7,8 @@ buckets and copies the matching rows of the other side into each bucket.
 
 Hot keys are found exactly: a pre-aggregated count per key, kept when the key holds at
 least ``min_share`` of all rows. At most ``1 / min_share`` keys can qualify, so the hot
-list has a proven size bound and is safe to broadcast.
+list has a proven size bound and is safe to broadcast. When the other side itself is
+measured to be small enough, it is broadcast instead and nothing needs salting.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehop.operators.sizing import fits_broadcast
+
 DEFAULT_HOT_SHARE = 0.002
 DEFAULT_SALTS = 64
 
@@ -25,9 +28,11 @@ def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE) -> D
     """Keys holding at least ``min_share`` of the rows of ``df`` (at most ``1/min_share`` rows)."""
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= total * F.lit(min_share)).select(key)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    # The total is taken from the same per-key counts, so Spark computes one shuffle
+    # for both and reuses it (the subquery's exchange is the main plan's exchange).
+    total = counts.select(F.sum("_rows")).scalar()
+    return counts.where(F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(min_share))).select(key)
 
 
 def _salt_big(big: DataFrame, key: str, hot: DataFrame, salts: int) -> DataFrame:
@@ -52,14 +57,19 @@ def salted_join(
     min_share: float = DEFAULT_HOT_SHARE,
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """Equi-join on ``key`` with hot keys of ``big`` split over ``salts`` buckets.
-
-    ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti`` (``big`` is the
-    left side; each of its rows meets every matching ``small`` row exactly once).
-    ``hot`` may pass a precomputed hot-key frame to avoid recounting ``big``.
+    """Equi-join on ``key`` that stays balanced when a few keys of ``big`` hold many rows.
+
+    When ``small`` is measured to fit under the session's broadcast threshold it is
+    broadcast: ``big`` is then never shuffled, so its hot keys cost nothing extra.
+    Otherwise hot keys of ``big`` are spread over ``salts`` buckets and the matching rows
+    of ``small`` are copied into each bucket. ``how`` may be ``inner``, ``left``,
+    ``left_semi`` or ``left_anti`` (``big`` is the left side; each of its rows meets every
+    matching ``small`` row exactly once). ``hot`` may pass a precomputed hot-key frame.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted_join does not support how={how!r}")
+    if fits_broadcast(small):
+        return big.join(F.broadcast(small), key, how)
     hot = hot if hot is not None else hot_keys(big, key, min_share)
     joined = _salt_big(big, key, hot, salts).join(_salt_small(small, key, hot, salts), [key, "_salt"], how)
     return joined.drop("_salt")

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehop.session import checkpoint_root
+
 
 def approx_distinct(df: DataFrame, key: str, value: str, name: str, *, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ``value`` count per ``key`` (relative standard deviation ``rsd``)."""
@@ -31,13 +33,19 @@ def approx_median(df: DataFrame, key: str, value: str, name: str, *, accuracy: i
 def _misra_gries(key: str, k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
+            seen += len(batch)
             counters = counters.add(batch[key].value_counts(), fill_value=0)
             if len(counters) > k:
                 floor = counters.nlargest(k + 1).iloc[-1]
                 counters = counters - floor
                 counters = counters[counters > 0]
-        yield pd.DataFrame({key: counters.index.astype("int64"), "_count": counters.to_numpy(dtype="int64")})
+        keys = pd.array(counters.index.astype("int64"), dtype="Int64")
+        out = pd.DataFrame({key: keys, "_count": counters.to_numpy(dtype="int64")})
+        # One extra row with a missing key carries the number of rows the task read.
+        total = pd.DataFrame({key: pd.array([None], dtype="Int64"), "_count": [seen]})
+        yield pd.concat([out, total], ignore_index=True)
 
     return summarise
 
@@ -51,6 +59,10 @@ def heavy_hitters(df: DataFrame, key: str, *, min_share: float = 0.01, k: int =
     """
     rows = df.select(F.col(key).cast("bigint").alias(key)).where(F.col(key).isNotNull())
     summaries = rows.mapInPandas(_misra_gries(key, k), schema=f"{key} bigint, _count bigint")
-    total = rows.select(F.count(F.lit(1))).scalar()
-    merged = summaries.groupBy(key).agg(F.sum("_count").cast("bigint").alias("est_count"))
-    return merged.where(F.col("est_count") >= total * F.lit(min_share))
+    # The summaries (at most k + 1 rows per task) are checkpointed once, so the input is
+    # read a single time for both the counters and the row total.
+    checkpoint_root(df.sparkSession)
+    summaries = summaries.checkpoint(eager=True)
+    total = summaries.where(F.col(key).isNull()).agg(F.sum("_count")).first()[0] or 0
+    merged = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_count").cast("bigint").alias("est_count"))
+    return merged.where(F.col("est_count") >= F.lit(total * min_share))
