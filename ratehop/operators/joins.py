@@ -21,30 +21,61 @@ from pyspark.sql import functions as F
 from ratehop.operators.sizing import fits_broadcast
 
 DEFAULT_HOT_SHARE = 0.002
-DEFAULT_SALTS = 64
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows of ``df`` (at most ``1/min_share`` rows)."""
+def shuffle_width(spark) -> int:
+    """The number of shuffle partitions the session plans with."""
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE, *, max_salts: int | None = None) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows of ``df``, with the number of salt
+    buckets each needs (``key``, ``_salts``). At most ``1/min_share`` keys qualify.
+
+    A key gets about as many buckets as the number of average shuffle partitions its rows
+    would fill, so a key holding a third of the data is spread over a third of the
+    partitions, however large the cluster.
+    """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
+    width = shuffle_width(df.sparkSession)
+    cap = max_salts or width
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    # The total is taken from the same per-key counts, so Spark computes one shuffle
-    # for both and reuses it (the subquery's exchange is the main plan's exchange).
+    # The total is taken from the same per-key counts, so both read one shuffle.
     total = counts.select(F.sum("_rows")).scalar()
-    return counts.where(F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(min_share))).select(key)
+    per_partition = F.greatest(total / F.lit(width), F.lit(1.0))
+    salts = F.least(F.lit(cap), F.greatest(F.lit(2), F.ceil(F.col("_rows") / per_partition))).cast("int")
+    hot = counts.where(F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(min_share)))
+    return hot.select(key, salts.alias("_salts"))
 
 
-def _salt_big(big: DataFrame, key: str, hot: DataFrame, salts: int) -> DataFrame:
-    flagged = big.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns], F.monotonically_increasing_id()), F.lit(salts))
-    return flagged.withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int")).drop("_hot")
+def _with_salts(hot: DataFrame) -> DataFrame:
+    if "_salts" in hot.columns:
+        return hot
+    return hot.withColumn("_salts", F.lit(shuffle_width(hot.sparkSession)).cast("int"))
+
+
+def salt_rows(big: DataFrame, key: str, hot: DataFrame, spread=None) -> DataFrame:
+    """Add ``_salt``: a bucket in ``[0, _salts)`` for rows of hot keys, 0 for all others.
+
+    ``spread`` is the hash input; by default the whole row mixed with its position, so
+    identical rows of one key still spread.
+    """
+    flagged = big.join(F.broadcast(_with_salts(hot)), key, "left")
+    if spread is None:
+        spread = F.xxhash64(*[F.col(c) for c in big.columns], F.monotonically_increasing_id())
+    bucket = F.pmod(spread, F.col("_salts"))
+    return flagged.withColumn("_salt", F.coalesce(bucket, F.lit(0)).cast("int")).drop("_salts")
 
 
-def _salt_small(small: DataFrame, key: str, hot: DataFrame, salts: int) -> DataFrame:
-    flagged = small.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    return flagged.withColumn("_salt", F.explode(copies)).drop("_hot")
+def replicate_rows(small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add ``_salt``: one copy of each row of a hot key per bucket, bucket 0 for all others."""
+    flagged = small.join(F.broadcast(_with_salts(hot)), key, "left")
+    copies = F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
+    return flagged.withColumn("_salt", F.explode(copies).alias("_salt")).drop("_salts")
 
 
 def salted_join(
@@ -55,14 +86,13 @@ def salted_join(
     *,
     hot: DataFrame | None = None,
     min_share: float = DEFAULT_HOT_SHARE,
-    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Equi-join on ``key`` that stays balanced when a few keys of ``big`` hold many rows.
 
     When ``small`` is measured to fit under the session's broadcast threshold it is
     broadcast: ``big`` is then never shuffled, so its hot keys cost nothing extra.
-    Otherwise hot keys of ``big`` are spread over ``salts`` buckets and the matching rows
-    of ``small`` are copied into each bucket. ``how`` may be ``inner``, ``left``,
+    Otherwise each hot key of ``big`` is spread over its own number of salt buckets (see
+    :func:`hot_keys`) and the matching rows of ``small`` are copied into each bucket. ``how`` may be ``inner``, ``left``,
     ``left_semi`` or ``left_anti`` (``big`` is the left side; each of its rows meets every
     matching ``small`` row exactly once). ``hot`` may pass a precomputed hot-key frame.
     """
@@ -71,7 +101,7 @@ def salted_join(
     if fits_broadcast(small):
         return big.join(F.broadcast(small), key, how)
     hot = hot if hot is not None else hot_keys(big, key, min_share)
-    joined = _salt_big(big, key, hot, salts).join(_salt_small(small, key, hot, salts), [key, "_salt"], how)
+    joined = salt_rows(big, key, hot).join(replicate_rows(small, key, hot), [key, "_salt"], how)
     return joined.drop("_salt")
 
 

@@ -33,11 +33,12 @@ class HotKeys:
 
     @classmethod
     def of(cls, spark: SparkSession, rows: DataFrame, min_share: float = 0.002) -> HotKeys:
-        movies = [r[0] for r in hot_keys(rows, "movie_id", min_share).collect()]
-        users = [r[0] for r in hot_keys(rows, "user_id", min_share).collect()]
+        # Each list holds at most 1/min_share rows, so bringing it to the driver is bounded.
+        movies = [tuple(r) for r in hot_keys(rows, "movie_id", min_share).collect()]
+        users = [tuple(r) for r in hot_keys(rows, "user_id", min_share).collect()]
         return cls(
-            spark.createDataFrame([(m,) for m in movies], "movie_id bigint"),
-            spark.createDataFrame([(u,) for u in users], "user_id bigint"),
+            spark.createDataFrame(movies, "movie_id bigint, _salts int"),
+            spark.createDataFrame(users, "user_id bigint, _salts int"),
         )
 
 

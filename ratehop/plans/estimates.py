@@ -12,7 +12,7 @@ from ratehop.functions.text import field, split_fields
 from ratehop.operators.prediction import HotKeys, choose_shrinkage, fit_baseline
 from ratehop.operators.sketches import approx_distinct, approx_median, heavy_hitters
 from ratehop.plans import inputs
-from ratehop.session import checkpoint_root
+from ratehop.session import scratch_dir
 from ratehop.sources.ratings import parse_ratings
 from ratehop.sources.tables import read_rating_lines
 
@@ -48,9 +48,12 @@ def predict_ratings(spark: SparkSession, tables_dir: str, *, test_from: dt.datet
     lines = read_rating_lines(spark, tables_dir, ["line", "file_time"])
     parts = split_fields(F.col("line"))
     dated = (F.size(parts) >= 4) & F.coalesce(F.length(field(parts, 4)) >= 4, F.lit(False))
-    checkpoint_root(spark)
-    # Parsed once and written as a reliable checkpoint: every later pass reads typed rows.
-    rows = parse_ratings(lines.where(dated), "whole", keep=("file_time",)).checkpoint(eager=True)
+    # Parsed once and stored as a Parquet table in the shared checkpoint folder: the
+    # training, tuning and prediction passes read typed, compressed columns instead of
+    # re-parsing text, and the lineage stops at the table.
+    typed = scratch_dir(spark, "typed-ratings")
+    parse_ratings(lines.where(dated), "whole", keep=("file_time",)).write.parquet(typed)
+    rows = spark.read.parquet(typed)
     cutoff = F.lit(test_from).cast("timestamp_ntz")
     train = rows.where(F.col("file_time") < cutoff)
     test = rows.where(F.col("file_time") >= cutoff).select("movie_id", "user_id", "rating")

@@ -61,7 +61,7 @@ def test_salted_expansion_matches_broadcast(spark, workdir):
     pairs += [(rng.randrange(2, 400), rng.randrange(2, 400)) for _ in range(600)]
     pairs += [(rng.randrange(2, 400), 1) for _ in range(100)]  # many following it
     expected = bfs(pairs, [1], 5)
-    salted = run(spark, pairs, [1], f"{workdir}/salted", max_hops=5, max_broadcast_rows=0, hot_share=0.05, salts=8)
+    salted = run(spark, pairs, [1], f"{workdir}/salted", max_hops=5, max_broadcast_rows=0, hot_share=0.05, max_salts=8)
     plain = run(spark, pairs, [1], f"{workdir}/plain", max_hops=5)
     assert salted == expected
     assert plain == expected
@@ -140,3 +140,23 @@ def test_five_relaxation_rounds_equal_the_search(spark, workdir):
 def test_histogram_lines(spark):
     hist = spark.createDataFrame([(0, 1), (1, 2)], "distance int, vertices bigint")
     assert [r.line for r in jobs.histogram_lines(hist).collect()] == ["(0, 1)", "(1, 2)"]
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from ratehop.operators.joins import hot_keys, salted_join
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.createDataFrame([(1, i) for i in range(3000)] + [(k, k) for k in range(2, 300)], "k bigint, v bigint")
+        small = spark.createDataFrame([(1, "one"), (1, "uno"), (5, "five"), (7, "seven")], "k bigint, name string")
+        hot = {r.k: r._salts for r in hot_keys(big, "k", 0.2).collect()}
+        assert set(hot) == {1} and hot[1] >= 2
+        got = sorted(tuple(r) for r in salted_join(big, small, "k").collect())
+        want = sorted(tuple(r) for r in big.join(small, "k").collect())
+        assert got == want
+        left = salted_join(big, small, "k", "left").where(F.col("name").isNull()).count()
+        assert left == big.join(small, "k", "left").where(F.col("name").isNull()).count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
