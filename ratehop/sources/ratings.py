@@ -38,49 +38,62 @@ _NUM = r"-?[0-9]+(\.[0-9]+)?"
 _REST = r"(,.*)?"
 
 
-def _rule_patterns(i: str) -> dict[str, str]:
+def _rule_patterns(i: str, movie: str) -> dict[str, str]:
     # One anchored pattern per rule describes the fields it needs; ``(?s)`` lets the rest of
-    # the line hold any character.
+    # the line hold any character. The movie id of the whole rule is always an integer.
     return {
         "whole": rf"(?s)^{i},{i},{i}{_REST}$",
-        "dated": rf"(?s)^{i},{i},{_NUM},[^,]{{4,}}{_REST}$",
-        "exact": rf"(?s)^{i},[^,]*, *{_NUM} *,[^,]*$",
-        "loose": rf"(?s)^{i},[^,]*, *{_NUM} *{_REST}$",
+        "dated": rf"(?s)^{movie},{i},{_NUM},[^,]{{4,}}{_REST}$",
+        "exact": rf"(?s)^{movie},[^,]*, *{_NUM} *,[^,]*$",
+        "loose": rf"(?s)^{movie},[^,]*, *{_NUM} *{_REST}$",
     }
 
 
-RULE_PATTERNS = _rule_patterns(_INT)
+RULE_PATTERNS = _rule_patterns(_INT, _INT)
 # The same shapes with integers of at most 18 digits, which always fit in 64 bits.
-SHORT_RULE_PATTERNS = _rule_patterns(_SHORT_INT)
+SHORT_RULE_PATTERNS = _rule_patterns(_SHORT_INT, _SHORT_INT)
+# With text movie ids (``id_type='string'``) any first field is accepted, except by ``whole``.
+TEXT_ID_RULE_PATTERNS = _rule_patterns(_INT, "[^,]*")
+SHORT_TEXT_ID_RULE_PATTERNS = _rule_patterns(_SHORT_INT, "[^,]*")
 # Integer fields of each rule that must fit in 64 bits.
 RULE_INT_FIELDS = {"whole": (1, 2, 3), "dated": (1, 2), "exact": (1,), "loose": (1,)}
+ID_TYPES = ("bigint", "string")
 
 
-def rule_check(rule: str, line: str | Column = "line", *, strip: bool = False) -> Column:
+def rule_check(rule: str, line: str | Column = "line", *, strip: bool = False, id_type: str = "bigint") -> Column:
     """Boolean column: does the line pass ``rule``? Never NULL (a NULL line fails).
 
     Checking the shape with one regular expression is several times cheaper than
     splitting the line and testing each field. A line whose integers have at most 18
     digits passes on that one test; only longer integers are cast to check their range.
+    With ``id_type='string'`` the movie id may be any text (``032`` and ``32`` differ),
+    except under the whole rule.
     """
     if rule not in RULE_PATTERNS:
         raise ValueError(f"unknown rating rule {rule!r}; expected one of {RULES}")
+    if id_type not in ID_TYPES:
+        raise ValueError(f"id_type must be one of {ID_TYPES}")
+    text_ids = id_type == "string" and rule != "whole"
     text = F.col(line) if isinstance(line, str) else line
     if strip:
         text = strip_outer(text)
     parts = split_fields(text)
     fits = F.lit(True)
     for i in RULE_INT_FIELDS[rule]:
-        fits = fits & field(parts, i).try_cast("bigint").isNotNull()
-    ok = text.rlike(SHORT_RULE_PATTERNS[rule]) | (text.rlike(RULE_PATTERNS[rule]) & fits)
+        if not (text_ids and i == 1):
+            fits = fits & field(parts, i).try_cast("bigint").isNotNull()
+    short = (SHORT_TEXT_ID_RULE_PATTERNS if text_ids else SHORT_RULE_PATTERNS)[rule]
+    full = (TEXT_ID_RULE_PATTERNS if text_ids else RULE_PATTERNS)[rule]
+    ok = text.rlike(short) | (text.rlike(full) & fits)
     return F.coalesce(ok, F.lit(False))
 
 
-def _typed_columns(rule: str, line: Column, strip: bool) -> list[Column]:
+def _typed_columns(rule: str, line: Column, strip: bool, id_type: str = "bigint") -> list[Column]:
     # Only called on lines that passed the rule, so every field read here exists.
     text = strip_outer(line) if strip else line
     f1, f2, f3, f4 = (nth_field(text, i) for i in (1, 2, 3, 4))
-    movie_id = f1.try_cast("bigint").alias("movie_id")
+    text_ids = id_type == "string" and rule != "whole"
+    movie_id = (f1 if text_ids else f1.try_cast("bigint")).alias("movie_id")
     if rule == "whole":
         return [movie_id, f2.try_cast("bigint").alias("user_id"), f3.try_cast("bigint").try_cast("int").alias("rating")]
     if rule == "dated":
@@ -114,18 +127,20 @@ def parse_ratings(
     on_error: str = "drop",
     keep: Sequence[str] = (),
     line_col: str = "line",
+    id_type: str = "bigint",
 ) -> DataFrame:
     """Typed ratings from raw lines.
 
     ``on_error='drop'`` silently skips lines that break ``rule``; ``'fail'`` stops the
     job with an error quoting the first bad line and its file. ``strip=True`` removes
     outer white space from each line first. ``keep`` names input columns carried over
-    (for example ``file_name`` and ``file_time``).
+    (for example ``file_name`` and ``file_time``). ``id_type='string'`` keeps the movie
+    id as written (any text, under every rule but ``whole``).
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
     line = F.col(line_col)
-    ok = rule_check(rule, line, strip=strip)
+    ok = rule_check(rule, line, strip=strip, id_type=id_type)
     if on_error == "drop":
         valid = lines.where(ok)
     else:
@@ -134,7 +149,7 @@ def parse_ratings(
             F.lit(f"rating line breaks the {rule} rule in "), where, F.lit(": "), F.coalesce(line, F.lit("<null>"))
         )
         valid = fail_unless(lines, ok, message)
-    return valid.select(*_typed_columns(rule, line, strip), *keep)
+    return valid.select(*_typed_columns(rule, line, strip, id_type), *keep)
 
 
 def rule_flags(lines: DataFrame, line_col: str = "line") -> DataFrame:

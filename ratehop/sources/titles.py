@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehop.functions.text import decode_bytes, field, is_int_text, split_fields, strip_outer
+from ratehop.sources.ratings import fail_unless
 
 MISSING_YEAR_TEXT = "NULL"
 
@@ -36,6 +37,7 @@ def parse_titles(
     missing_year: str | None = MISSING_YEAR_TEXT,
     keep: Sequence[str] = ("file_name", "line_no"),
     line_col: str = "line",
+    on_error: str = "drop",
 ) -> DataFrame:
     """Typed titles ``movie_id BIGINT, release_year STRING, title STRING`` plus ``keep`` columns.
 
@@ -45,7 +47,11 @@ def parse_titles(
     * ``strip_leading_commas``: remove commas at the start of the title (``,,Odd`` → ``Odd``).
     * ``missing_year``: the year text that means "no year", read as NULL; ``None``
       keeps the year exactly as written.
+    * ``on_error='fail'``: stop the job at the first line that would be dropped,
+      quoting it and its file, instead of dropping it.
     """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     text = decode_bytes(F.col(line_col), encoding)
     if strip:
         text = strip_outer(text)
@@ -57,7 +63,12 @@ def parse_titles(
     title = F.coalesce(f3, F.lit(""))
     if strip_leading_commas:
         title = F.regexp_replace(title, "^,+", "")
-    return lines.where(ok).select(
+    if on_error == "fail":
+        where = F.coalesce(F.col("file_name"), F.lit("?")) if "file_name" in lines.columns else F.lit("?")
+        valid = fail_unless(lines, ok, F.concat(F.lit("malformed catalogue line in "), where, F.lit(": "), F.coalesce(text, F.lit("<null>"))))
+    else:
+        valid = lines.where(ok)
+    return valid.select(
         f1.try_cast("bigint").alias("movie_id"),
         year.alias("release_year"),
         title.alias("title"),

@@ -144,3 +144,19 @@ def test_malformed_edge_fails(spark, workdir, bad):
     tables = write_tables(spark, workdir, [], [], ["2,1", bad])
     with pytest.raises(PySparkException, match="malformed edge line"):
         graph.scan_edges(spark, tables).count()
+
+
+def test_text_movie_ids(spark):
+    df = lines_frame(spark, ["07,1,4,2001-02-03", "7,1,4,2001-02-03", "x7,1,4,2001-02-03"])
+    as_numbers = sorted(r.movie_id for r in parse_ratings(df, "dated").collect())
+    assert as_numbers == [7, 7]
+    as_text = sorted(r.movie_id for r in parse_ratings(df, "dated", id_type="string").collect())
+    assert as_text == ["07", "7", "x7"]
+    assert parse_ratings(df, "whole", id_type="string").count() == 2
+
+
+def test_strict_titles(spark):
+    df = title_frame(spark, ["9,2000,Fine", "9,2000"])
+    assert parse_titles(df).count() == 2
+    with pytest.raises(PySparkException, match="malformed catalogue line"):
+        parse_titles(df, require_title=True, on_error="fail").count()
