@@ -37,19 +37,25 @@ def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE, *, m
 
     A key gets about as many buckets as the number of average shuffle partitions its rows
     would fill, so a key holding a third of the data is spread over a third of the
-    partitions, however large the cluster.
+    partitions, however large the cluster. The per-key counts are computed once (a
+    partial aggregate, kept in memory while the total and the hot keys are read from
+    it); the returned frame is a small local table of at most ``1/min_share`` rows.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
-    width = shuffle_width(df.sparkSession)
+    spark = df.sparkSession
+    width = shuffle_width(spark)
     cap = max_salts or width
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    # The total is taken from the same per-key counts, so both read one shuffle.
-    total = counts.select(F.sum("_rows")).scalar()
-    per_partition = F.greatest(total / F.lit(width), F.lit(1.0))
-    salts = F.least(F.lit(cap), F.greatest(F.lit(2), F.ceil(F.col("_rows") / per_partition))).cast("int")
-    hot = counts.where(F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(min_share)))
-    return hot.select(key, salts.alias("_salts"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).persist()
+    try:
+        total = counts.agg(F.sum("_rows")).first()[0] or 0
+        per_partition = max(total / width, 1.0)
+        salts = F.least(F.lit(cap), F.greatest(F.lit(2), F.ceil(F.col("_rows") / F.lit(per_partition)))).cast("int")
+        rows = counts.where(F.col("_rows") >= F.lit(total * min_share)).select(key, salts.alias("_salts")).collect()
+    finally:
+        counts.unpersist()
+    key_type = df.schema[key].dataType.simpleString()
+    return spark.createDataFrame([tuple(r) for r in rows], f"{key} {key_type}, _salts int")
 
 
 def _with_salts(hot: DataFrame) -> DataFrame:

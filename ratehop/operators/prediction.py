@@ -33,13 +33,8 @@ class HotKeys:
 
     @classmethod
     def of(cls, spark: SparkSession, rows: DataFrame, min_share: float = 0.002) -> HotKeys:
-        # Each list holds at most 1/min_share rows, so bringing it to the driver is bounded.
-        movies = [tuple(r) for r in hot_keys(rows, "movie_id", min_share).collect()]
-        users = [tuple(r) for r in hot_keys(rows, "user_id", min_share).collect()]
-        return cls(
-            spark.createDataFrame(movies, "movie_id bigint, _salts int"),
-            spark.createDataFrame(users, "user_id bigint, _salts int"),
-        )
+        # Each is a small local table of at most 1/min_share rows.
+        return cls(hot_keys(rows, "movie_id", min_share), hot_keys(rows, "user_id", min_share))
 
 
 def _ratings(rows: DataFrame) -> DataFrame:
