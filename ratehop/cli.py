@@ -67,6 +67,8 @@ JOBS = {
     "rating_star_distribution": insights.rating_star_distribution,
     "yearly_top_titles": insights.yearly_top_titles,
     "most_followed_accounts": insights.most_followed_accounts,
+    "user_activity": insights.user_activity,
+    "mutual_follows": insights.mutual_follows,
 }
 
 # Jobs that take an output folder and write their own text (or table) layout.

@@ -98,3 +98,51 @@ WITH {edge_fields()}
 SELECT dst AS account, COUNT(DISTINCT src) AS followers FROM edges WHERE src <> dst
 GROUP BY dst ORDER BY followers DESC, account LIMIT {MOST_FOLLOWED}
 """
+
+
+def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: valid (whole-rule) ratings, distinct movies rated, and the share of all valid
+    ratings, heaviest raters first. Heavy raters are what skews joins on the user id; the
+    per-user counts are partial aggregates, so they never gather one user's rows in a task."""
+    rated = inputs.ratings(spark, tables_dir, "whole")
+    per_user = rated.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.count_distinct("movie_id").alias("movies")
+    )
+    total = per_user.select(F.sum("ratings")).scalar()
+    return per_user.select(
+        "user_id", "ratings", "movies", (F.col("ratings") / total).alias("share")
+    ).orderBy(F.col("ratings").desc(), F.col("user_id").asc())
+
+
+USER_ACTIVITY_SQL = f"""
+WITH {rating_fields()},
+r AS (SELECT CAST(p[1] AS BIGINT) AS movie_id, CAST(p[2] AS BIGINT) AS user_id FROM rf WHERE {sql_rule("whole")})
+SELECT user_id, COUNT(*) AS ratings, COUNT(DISTINCT movie_id) AS movies,
+       COUNT(*) / SUM(COUNT(*)) OVER () AS share
+FROM r GROUP BY user_id ORDER BY ratings DESC, user_id
+"""
+
+
+def mutual_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per following account: how many accounts it follows (self-follows not counted), how
+    many of those follow it back, and the mutual share.
+
+    The reverse-edge test joins the distinct edges with themselves on the ordered pair,
+    which is unique per row, so even an account that follows everyone spreads evenly.
+    """
+    edges = g.distinct_edges(inputs.edges(spark, tables_dir))
+    reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("_back"))
+    marked = edges.join(reverse, ["src", "dst"], "left")
+    per_account = marked.groupBy(F.col("src").alias("account")).agg(
+        F.count(F.lit(1)).alias("follows"), F.count("_back").alias("mutual")
+    )
+    return per_account.withColumn("mutual_share", F.col("mutual") / F.col("follows"))
+
+
+MUTUAL_FOLLOWS_SQL = f"""
+WITH {edge_fields()},
+d AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst)
+SELECT a.src AS account, COUNT(*) AS follows, COUNT(b.src) AS mutual, COUNT(b.src) / COUNT(*) AS mutual_share
+FROM d a LEFT JOIN d b ON a.src = b.dst AND a.dst = b.src
+GROUP BY a.src
+"""
