@@ -13,6 +13,7 @@ Jobs that have a text layout (``movie_review_counts``, ``movie_year_averages``,
 from __future__ import annotations
 
 import argparse
+import functools
 import sys
 
 from ratehop.plans import catalogue, deliveries, estimates, graph, insights, rankings, ratings
@@ -71,6 +72,18 @@ JOBS = {
     "mutual_follows": insights.mutual_follows,
 }
 
+# Jobs whose result is printed as report lines; with --output the lines go to one ordered text file.
+REPORT_LINES = {
+    "ranked_titles": rankings.ranked_title_lines,
+    "ranked_titles_sql": rankings.ranked_title_lines,
+    "first_title_averages": rankings.first_title_lines,
+    "distance_histogram": graph.histogram_lines,
+    "reachable_histogram": graph.histogram_lines,
+}
+
+# Jobs that accept strict=True: a rating line that breaks the job's rule stops the run.
+STRICT_JOBS = {"ranked_titles", "ranked_titles_sql", "ranked_titles_report"}
+
 # Jobs that take an output folder and write their own text (or table) layout.
 WRITES_OWN_OUTPUT = {
     "movie_review_counts",
@@ -130,6 +143,7 @@ def main(argv: list[str] | None = None) -> int:
     p_run.add_argument("job", choices=sorted(JOBS))
     p_run.add_argument("tables_dir")
     p_run.add_argument("--output", default=None)
+    p_run.add_argument("--strict", action="store_true", help="stop on the first rating line that breaks the rule")
     p_stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
     p_stream.add_argument("kind", choices=["review_counts", "movie_year_averages", "rating_quarantine"])
     p_stream.add_argument("landing")
@@ -148,7 +162,17 @@ def main(argv: list[str] | None = None) -> int:
         ingest(spark, args.tables_dir, args.ratings, args.titles, args.follows)
     elif args.command == "run":
         job = JOBS[args.job]
-        if args.job in WRITES_OWN_OUTPUT:
+        if args.strict:
+            if args.job not in STRICT_JOBS:
+                parser.error(f"--strict applies to {', '.join(sorted(STRICT_JOBS))}")
+            job = functools.partial(job, strict=True)
+        if args.job in REPORT_LINES:
+            lines = REPORT_LINES[args.job](job(spark, args.tables_dir))
+            if args.output:
+                lines.coalesce(1).write.mode("overwrite").text(args.output)
+            else:
+                lines.show(20, truncate=False)
+        elif args.job in WRITES_OWN_OUTPUT:
             df = job(spark, args.tables_dir, args.output)
             if not args.output:
                 df.show(20, truncate=False)
