@@ -2,7 +2,7 @@
 
     python -m ratehop ingest TABLES_DIR --ratings R.txt... --titles T.csv... --follows G.csv...
     python -m ratehop run JOB TABLES_DIR [--output PATH]
-    python -m ratehop stream {review_counts,movie_year_averages,rating_quarantine} LANDING STATE [--continuous]
+    python -m ratehop stream {review_counts,movie_year_averages,rating_quarantine,late_rating_report} LANDING STATE [--continuous]
     python -m ratehop list
 
 Jobs that have a text layout (``movie_review_counts``, ``movie_year_averages``,
@@ -121,6 +121,7 @@ def run_stream(spark, kind: str, landing: str, state: str, continuous: bool) ->
         "review_counts": (stream.run_review_counts, stream.review_counts),
         "movie_year_averages": (stream.run_movie_year_sums, stream.movie_year_averages),
         "rating_quarantine": (stream.run_rating_quarantine, stream.quarantined_lines),
+        "late_rating_report": (stream.run_late_rating_report, stream.late_rating_report),
     }
     start, result = runners[kind]
     query = start(spark, landing, state, available_now=not continuous)
@@ -145,7 +146,7 @@ def main(argv: list[str] | None = None) -> int:
     p_run.add_argument("--output", default=None)
     p_run.add_argument("--strict", action="store_true", help="stop on the first rating line that breaks the rule")
     p_stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
-    p_stream.add_argument("kind", choices=["review_counts", "movie_year_averages", "rating_quarantine"])
+    p_stream.add_argument("kind", choices=["review_counts", "movie_year_averages", "rating_quarantine", "late_rating_report"])
     p_stream.add_argument("landing")
     p_stream.add_argument("state")
     p_stream.add_argument("--continuous", action="store_true")

@@ -70,14 +70,6 @@ def is_num_text(c: Column) -> Column:
     return F.coalesce(c.rlike(NUM_PATTERN), F.lit(False))
 
 
-def to_long(c: Column) -> Column:
-    return c.try_cast("bigint")
-
-
-def to_double(c: Column) -> Column:
-    return c.try_cast("double")
-
-
 def decode_utf8(c: str | Column) -> Column:
     """Decode bytes as UTF-8, turning every byte outside a valid sequence into U+FFFD."""
     return F.call_function("make_valid_utf8", col_of(c).cast("string"))

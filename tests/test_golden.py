@@ -110,3 +110,10 @@ def test_key_value_output(spark, tables, workdir):
             with open(os.path.join(out, name), encoding="utf-8") as fh:
                 lines += fh.read().splitlines()
     assert lines == ["32\t3", "45\t5", "67\t7"]
+
+
+def test_rank_by_average_breaks_ties_by_id(spark):
+    from ratehop.operators.ranking import rank_by_average
+
+    df = spark.createDataFrame([(10, 3.0), (2, 3.0), (5, 4.0)], "movie_id bigint, avg_rating double")
+    assert [r.movie_id for r in rank_by_average(df).collect()] == [5, 2, 10]

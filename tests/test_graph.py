@@ -160,3 +160,9 @@ def test_salted_join_spreads_a_hot_key(spark):
         assert left == big.join(small, "k", "left").where(F.col("name").isNull()).count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hop_distances_helper(spark, workdir):
+    edges = edge_frame(spark, [(1, 2), (2, 3), (3, 4)])
+    got = {r.vertex: r.distance for r in g.hop_distances(spark, edges, [1], max_hops=2, state_dir=f"{workdir}/s").collect()}
+    assert got == {1: 0, 2: 1, 3: 2}
