@@ -6,8 +6,9 @@
     python -m ratehop list
 
 Jobs that have a text layout (``movie_review_counts``, ``movie_year_averages``,
-``titled_averages``, ``ranked_titles_report``, ``shortest_distances``) write it to
-``--output``; every other job writes a Parquet table there, or prints its first rows.
+``titled_averages``, ``ranked_titles_report``, ``shortest_distances``, report lines of
+the rankings and histograms) write it to ``--output``; every other job writes a Parquet
+table there, or prints its first rows. Output folders must not exist yet.
 """
 
 from __future__ import annotations
@@ -105,13 +106,13 @@ def ingest(spark, tables_dir: str, ratings_paths, titles_paths, follows_paths) -
 
     base = tables_dir.rstrip("/")
     if ratings_paths:
-        read_text_lines(spark, ratings_paths).write.mode("overwrite").parquet(f"{base}/rating_lines.parquet")
+        read_text_lines(spark, ratings_paths).write.parquet(f"{base}/rating_lines.parquet")
     if titles_paths:
         titles = read_text_lines(spark, titles_paths, binary=True, line_numbers=True)
-        titles.select("line", "file_name", "line_no").write.mode("overwrite").parquet(f"{base}/title_lines.parquet")
+        titles.select("line", "file_name", "line_no").write.parquet(f"{base}/title_lines.parquet")
     if follows_paths:
         follows = read_text_lines(spark, follows_paths).select("line", "file_name")
-        follows.where(F.col("line").isNotNull()).write.mode("overwrite").parquet(f"{base}/follow_lines.parquet")
+        follows.where(F.col("line").isNotNull()).write.parquet(f"{base}/follow_lines.parquet")
 
 
 def run_stream(spark, kind: str, landing: str, state: str, continuous: bool) -> None:
@@ -170,7 +171,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.job in REPORT_LINES:
             lines = REPORT_LINES[args.job](job(spark, args.tables_dir))
             if args.output:
-                lines.coalesce(1).write.mode("overwrite").text(args.output)
+                lines.coalesce(1).write.text(args.output)
             else:
                 lines.show(20, truncate=False)
         elif args.job in WRITES_OWN_OUTPUT:
@@ -178,7 +179,7 @@ def main(argv: list[str] | None = None) -> int:
             if not args.output:
                 df.show(20, truncate=False)
         elif args.output:
-            job(spark, args.tables_dir).write.mode("overwrite").parquet(args.output)
+            job(spark, args.tables_dir).write.parquet(args.output)
         else:
             job(spark, args.tables_dir).show(20, truncate=False)
     else:

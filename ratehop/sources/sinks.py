@@ -5,6 +5,7 @@
 * :func:`write_table` – a Parquet table, the durable form for intermediate state.
 
 The CSV writer is not used for text: it would quote and escape titles with commas.
+Output folders must not exist yet: by default the sinks refuse to replace existing data.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def key_value_lines(df: DataFrame, key: str | Column, value: str | Column) -> Da
     return df.select(F.concat_ws("\t", _as_col(key).cast("string"), _as_col(value).cast("string")).alias("value"))
 
 
-def write_key_value_text(df: DataFrame, key: str | Column, value: str | Column, path: str, *, mode: str = "overwrite") -> None:
+def write_key_value_text(df: DataFrame, key: str | Column, value: str | Column, path: str, *, mode: str = "errorifexists") -> None:
     """Write ``key<TAB>value`` lines to the folder ``path``.
 
     Ordering inside the output follows the DataFrame's partitions; sort the frame
@@ -33,7 +34,7 @@ def write_key_value_text(df: DataFrame, key: str | Column, value: str | Column,
     key_value_lines(df, key, value).write.mode(mode).text(path)
 
 
-def write_lines(df: DataFrame, line: str | Column, path: str, *, mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, line: str | Column, path: str, *, mode: str = "errorifexists") -> None:
     df.select(_as_col(line).alias("value")).write.mode(mode).text(path)
 
 
@@ -43,7 +44,7 @@ def write_single_text_file(
     path: str,
     order_by: Sequence[str | Column] = (),
     *,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write a report as one text file whose lines follow ``order_by``.
 
@@ -55,7 +56,7 @@ def write_single_text_file(
     ordered.select(_as_col(line).alias("value")).coalesce(1).write.mode(mode).text(path)
 
 
-def write_table(df: DataFrame, path: str, *, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
