@@ -105,8 +105,11 @@ def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings, heaviest raters first. Heavy raters are what skews joins on the user id; the
     per-user counts are partial aggregates, so they never gather one user's rows in a task."""
     rated = inputs.ratings(spark, tables_dir, "whole")
-    per_user = rated.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("ratings"), F.count_distinct("movie_id").alias("movies")
+    # Two grouped steps instead of a distinct aggregate: (user, movie) counts are
+    # pre-aggregated per task, then each user sums them and counts its movie rows.
+    per_pair = rated.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user = per_pair.groupBy("user_id").agg(
+        F.sum("n").cast("bigint").alias("ratings"), F.count(F.lit(1)).alias("movies")
     )
     total = per_user.select(F.sum("ratings")).scalar()
     return per_user.select(
