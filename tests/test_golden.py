@@ -117,3 +117,25 @@ def test_rank_by_average_breaks_ties_by_id(spark):
 
     df = spark.createDataFrame([(10, 3.0), (2, 3.0), (5, 4.0)], "movie_id bigint, avg_rating double")
     assert [r.movie_id for r in rank_by_average(df).collect()] == [5, 2, 10]
+
+
+def read_parts(folder):
+    lines = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-"):
+            with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                lines += fh.read().splitlines()
+    return lines
+
+
+def test_text_layouts(spark, tables, workdir):
+    rankings.titled_averages(spark, tables, os.path.join(workdir, "titled"))
+    assert read_parts(os.path.join(workdir, "titled")) == [
+        "2004: ABC Primetime: Mel Gibson's The Passion of the Christ\t2.6666667",
+        "1999: The Love Letter\t3.4",
+        "1997: Vampire Journals\t2.2857144",
+    ]
+    ratings.movie_year_averages(spark, tables, os.path.join(workdir, "years"))
+    assert read_parts(os.path.join(workdir, "years")) == ["32-2022\t2.6666667", "45-2022\t3.4", "67-2022\t2.2857143"]
+    graph.shortest_distances(spark, tables, os.path.join(workdir, "dist"))
+    assert read_parts(os.path.join(workdir, "dist")) == ["1\t0", "2\t1", "3\t1", "4\t2", "5\t2", "6\t3"]
