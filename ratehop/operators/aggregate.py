@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,14 +45,20 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str], values: Sequenc
     return df.groupBy(key).agg(picked.alias("_first")).select(key, *[F.col(f"_first.{v}").alias(v) for v in values])
 
 
-def sorted_bag(df: DataFrame, key: str, value: str, name: str, *, order: Column | None = None) -> DataFrame:
+def sorted_bag(df: DataFrame, key: str, value: str, name: str, *, expand: bool = True) -> DataFrame:
     """One row per key with every value of the key (repeats kept) in an ascending array.
 
     Values are first counted per (key, value), so repeats travel through the shuffle as
-    one row with a count; the array is rebuilt with ``array_repeat``. The result for a
-    key is still a single array, so this operator suits keys with bounded bags.
+    one row with a count. With ``expand=True`` the array is rebuilt with ``array_repeat``;
+    the result for a key is then a single array as long as its row count, which suits
+    keys with bounded bags. ``expand=False`` returns the sorted runs instead, an array of
+    ``(v, n)`` structs whose length is the number of distinct values, for keys that may
+    hold a large share of the rows.
     """
     counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    grouped = counted.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))).alias("_runs"))
+    runs = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n"))))
+    grouped = counted.groupBy(key).agg(runs.alias("_runs"))
+    if not expand:
+        return grouped.select(key, F.col("_runs").alias(name))
     expanded = F.flatten(F.transform("_runs", lambda r: F.array_repeat(r["v"], r["n"].cast("int"))))
     return grouped.select(key, expanded.alias(name))

@@ -119,18 +119,21 @@ def cogroup(
     right_value: str,
     left_name: str,
     right_name: str,
+    *,
+    expand: bool = True,
 ) -> DataFrame:
     """Full outer grouping: every key of either side with both sorted value bags.
 
-    A side with no rows for a key gives an empty array, never NULL.
+    A side with no rows for a key gives an empty array, never NULL. ``expand=False``
+    returns each bag as sorted ``(v, n)`` runs (see :func:`sorted_bag`).
     """
     from ratehop.operators.aggregate import sorted_bag
 
-    lbag = sorted_bag(left, key, left_value, left_name)
-    rbag = sorted_bag(right, key, right_value, right_name)
+    lbag = sorted_bag(left, key, left_value, left_name, expand=expand)
+    rbag = sorted_bag(right, key, right_value, right_name, expand=expand)
     joined = lbag.join(rbag, key, "full_outer")
-    ltype = left.schema[left_value].dataType.simpleString()
-    rtype = right.schema[right_value].dataType.simpleString()
+    ltype = lbag.schema[left_name].dataType.elementType.simpleString()
+    rtype = rbag.schema[right_name].dataType.elementType.simpleString()
     return joined.select(
         key,
         F.coalesce(F.col(left_name), F.array().cast(f"array<{ltype}>")).alias(left_name),
