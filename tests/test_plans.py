@@ -57,3 +57,25 @@ def test_file_summary_reads_three_columns(spark, sample_tables):
 def test_vertex_set_pre_aggregates(spark, sample_tables):
     plan = plan_of(graph.vertex_set(spark, sample_tables))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_large_frontier_reads_bucketed_edges_in_place(spark, workdir):
+    from pyspark.sql import functions as F
+
+    from ratehop.operators import graph as g
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = spark.createDataFrame([(i % 50, (i * 7) % 200) for i in range(2000)] + [(1, j) for j in range(300)], "src bigint, dst bigint")
+        search = g.HopSearch(spark, edges, [1], max_hops=1, state_dir=f"{workdir}/state", max_broadcast_rows=0, hot_share=0.05)
+        search.run()
+        frontier = spark.range(0, 40).select(F.col("id").alias("vertex"))
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            search._expand(frontier, 40).explain()
+        plan = out.getvalue()
+        assert "Bucketed: true" in plan
+        # only the frontier is shuffled on the join keys; the edge table is read in place
+        assert sum("Exchange hashpartitioning(src" in line for line in plan.splitlines()) == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
