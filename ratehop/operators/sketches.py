@@ -1,7 +1,9 @@
 """Approximate per-key summaries with bounded memory.
 
-* Distinct counts: HyperLogLog++ (``approx_count_distinct``), a fixed-size register
-  array per key that merges across tasks.
+* Distinct counts: HyperLogLog sketches (``hll_sketch_agg``), which keep a short list of
+  hashed values while a key has few distinct values (so small counts come out exact up
+  to rare hash collisions) and switch to a fixed register array of ``2**lg_k`` slots
+  beyond that; they merge across tasks.
 * Quantiles: Greenwald–Khanna summaries (``percentile_approx``), rank error at most
   ``n / accuracy``.
 * Heavy hitters: Misra–Gries summaries. Each task keeps at most ``k`` counters while it
@@ -20,9 +22,15 @@ from pyspark.sql import functions as F
 from ratehop.session import checkpoint_root
 
 
-def approx_distinct(df: DataFrame, key: str, value: str, name: str, *, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ``value`` count per ``key`` (relative standard deviation ``rsd``)."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(name))
+def approx_distinct(df: DataFrame, key: str, value: str, name: str, *, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct ``value`` count per ``key``.
+
+    ``lg_k=14`` gives a relative standard error of about 0.8 % for large counts (so a 5 %
+    bound sits beyond six standard errors) and at most 16 K slots per key; keys with few
+    distinct values use far less and are counted almost exactly.
+    """
+    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias(name))
 
 
 def approx_median(df: DataFrame, key: str, value: str, name: str, *, accuracy: int = 1000) -> DataFrame:

@@ -17,9 +17,9 @@ from ratehop.sources.ratings import parse_ratings
 from ratehop.sources.tables import read_rating_lines
 
 
-def approx_distinct_raters(spark: SparkSession, tables_dir: str, *, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of different users per movie (whole-rule lines), from a HyperLogLog++ sketch."""
-    return approx_distinct(inputs.ratings(spark, tables_dir, "whole"), "movie_id", "user_id", "raters", rsd=rsd)
+def approx_distinct_raters(spark: SparkSession, tables_dir: str, *, lg_k: int = 14) -> DataFrame:
+    """Estimated number of different users per movie (whole-rule lines), from a HyperLogLog sketch per movie."""
+    return approx_distinct(inputs.ratings(spark, tables_dir, "whole"), "movie_id", "user_id", "raters", lg_k=lg_k)
 
 
 def approx_rating_median(spark: SparkSession, tables_dir: str, *, accuracy: int = 1000) -> DataFrame:

@@ -82,3 +82,24 @@ def test_prediction_uses_effects_and_split(spark, workdir):
     means = train.groupBy("movie_id").agg(F.avg("r").alias("mm"))
     base = pred.join(means, "movie_id", "left")
     assert rmse(pred, "rating", "predicted") <= 0.8 * rmse(base, "rating", "mm")
+
+
+def test_estimates_on_sample_tables(spark, sample_tables):
+    from ratehop.plans import inputs
+
+    rated = inputs.ratings(spark, sample_tables, "whole")
+    exact = {r.movie_id: r.n for r in rated.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n")).collect()}
+    raters = {r.movie_id: r.raters for r in estimates.approx_distinct_raters(spark, sample_tables).collect()}
+    assert set(raters) == set(exact)
+    for m, n in exact.items():
+        assert abs(raters[m] - n) <= (1 if n <= 100 else 0.05 * n)
+    counts = {r.movie_id: r["count"] for r in rated.groupBy("movie_id").count().collect()}
+    total = sum(counts.values())
+    heavy = {r.movie_id: r.est_count for r in estimates.approx_heavy_movies(spark, sample_tables).collect()}
+    assert 17 in heavy
+    for m, c in counts.items():
+        if c >= 0.011 * total:
+            assert m in heavy
+        if c < 0.009 * total:
+            assert m not in heavy
+    assert all(abs(heavy[m] - counts[m]) <= 0.001 * total for m in heavy)
