@@ -1,0 +1 @@
+"""Incremental and Structured Streaming jobs over delivered rating files."""
