@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehop.functions.text import field, nth_field, split_fields, strip_outer, trim_blanks
+from ratehop.functions.text import nth_field, strip_outer, trim_blanks
 
 RULES = ("whole", "dated", "exact", "loose")
 
@@ -77,14 +77,15 @@ def rule_check(rule: str, line: str | Column = "line", *, strip: bool = False, i
     text = F.col(line) if isinstance(line, str) else line
     if strip:
         text = strip_outer(text)
-    parts = split_fields(text)
     fits = F.lit(True)
     for i in RULE_INT_FIELDS[rule]:
         if not (text_ids and i == 1):
-            fits = fits & field(parts, i).try_cast("bigint").isNotNull()
+            fits = fits & nth_field(text, i).try_cast("bigint").isNotNull()
     short = (SHORT_TEXT_ID_RULE_PATTERNS if text_ids else SHORT_RULE_PATTERNS)[rule]
     full = (TEXT_ID_RULE_PATTERNS if text_ids else RULE_PATTERNS)[rule]
-    ok = text.rlike(short) | (text.rlike(full) & fits)
+    # A CASE keeps the rare path conditional: its subexpressions are evaluated only for
+    # lines that miss the fast pattern.
+    ok = F.when(text.rlike(short), F.lit(True)).when(text.rlike(full), fits).otherwise(F.lit(False))
     return F.coalesce(ok, F.lit(False))
 
 
