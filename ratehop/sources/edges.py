@@ -18,6 +18,8 @@ from ratehop.sources.ratings import fail_unless
 
 # Two unsigned integers separated by one comma, optionally wrapped in white space.
 EDGE_LINE_PATTERN = rf"^{WHITESPACE_CLASS}*[0-9]+,[0-9]+{WHITESPACE_CLASS}*$"
+# The same with at most 18 digits per id, which always fit in 64 bits.
+SHORT_EDGE_LINE_PATTERN = rf"^{WHITESPACE_CLASS}*[0-9]{{1,18}},[0-9]{{1,18}}{WHITESPACE_CLASS}*$"
 
 
 def _edge_parts(line_col: str):
@@ -25,9 +27,10 @@ def _edge_parts(line_col: str):
     text = strip_outer(line)
     # Read only after the shape test, so each line holds exactly one comma.
     a, b = F.substring_index(text, ",", 1), F.substring_index(text, ",", -1)
-    # Only a run of 19 or more digits can overflow 64 bits; only then are the ids cast.
+    # Only ids of 19 or more digits can overflow 64 bits; only those lines cast their ids.
     fits = a.try_cast("bigint").isNotNull() & b.try_cast("bigint").isNotNull()
-    ok = F.coalesce(line.rlike(EDGE_LINE_PATTERN) & (~line.rlike("[0-9]{19}") | fits), F.lit(False))
+    ok = F.when(line.rlike(SHORT_EDGE_LINE_PATTERN), F.lit(True)).when(line.rlike(EDGE_LINE_PATTERN), fits)
+    ok = F.coalesce(ok, F.lit(False))
     return a, b, ok
 
 
