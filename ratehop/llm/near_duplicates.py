@@ -6,12 +6,9 @@ leading zeros and ten mantissa bits in 16 bits. Registers are compared in bands
 Documents that meet in a band are candidates; a Jaccard estimate, corrected for registers
 that agree by chance, drops the hopeless ones, and the rest are confirmed on their texts.
 
-Only components matter, so no group of copies is expanded into all its pairs:
-
-* documents with equal sets form one class and only its smallest id goes on;
-* every band bucket compares its members with its hub, the member that meets the most
-  other documents, and the confirmed links give first components;
-* after that, only members of one bucket that lie in different components are compared.
+Documents with equal sets form one class, and only its smallest id goes on to the bands,
+so thousands of exact copies cost one comparison; ``banding`` keeps groups of near copies
+from being expanded into all their pairs.
 """
 
 from __future__ import annotations
@@ -23,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehop.llm.banding import linked_groups
 from ratehop.llm.text_arrays import mix, shingles, slices, split_words, word_hashes
-from ratehop.operators.components import connected_components
 from ratehop.session import scratch_dir, table_path
 
 WIDTH = 5
@@ -158,12 +155,18 @@ def _confirmed(percent: int):
 
 def confirm_pairs(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Those pairs ``(a, b)`` of document ids whose full shingle sets are similar enough."""
-    side = lambda end: sketches.select(
-        F.col("doc_id").alias(end), F.col("registers").alias(f"r{end}"), F.col("n_shingles").alias(f"n{end}")
-    )
-    plausible = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_plausible(similarity), "a bigint, b bigint")
-    text = lambda end: docs.select(F.col("doc_id").alias(end), F.col("text").alias(f"t{end}"))
-    both = plausible.join(text("a"), "a").join(text("b"), "b").select("a", "b", "ta", "tb")
+
+    def sketch_of(end: str) -> DataFrame:
+        return sketches.select(
+            F.col("doc_id").alias(end), F.col("registers").alias(f"r{end}"), F.col("n_shingles").alias(f"n{end}")
+        )
+
+    def text_of(end: str) -> DataFrame:
+        return docs.select(F.col("doc_id").alias(end), F.col("text").alias(f"t{end}"))
+
+    met = pairs.join(sketch_of("a"), "a").join(sketch_of("b"), "b")
+    plausible = met.mapInArrow(_plausible(similarity), "a bigint, b bigint")
+    both = plausible.join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "ta", "tb")
     return both.mapInArrow(_confirmed(round(100 * similarity)), "a bigint, b bigint")
 
 
@@ -179,49 +182,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     """
     spark = docs.sparkSession
     folder = scratch_dir(spark, "near-duplicates")
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = stored(docs.mapInArrow(sketch_batches, SKETCH), "sketches")
+    docs.mapInArrow(sketch_batches, SKETCH).write.parquet(f"{folder}/sketches")
+    sketches = spark.read.parquet(f"{folder}/sketches")
     identity = ["set_a", "set_b", "n_shingles"]
     classes = sketches.groupBy(identity).agg(F.min("doc_id").alias("class_id"))
     members = sketches.select("doc_id", *identity).join(classes, identity).select("doc_id", "n_shingles", "class_id")
 
-    # Members of every band bucket with two or more classes, and how many meet there.
     heads = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    in_bands = heads.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    crowded = in_bands.groupBy("band").agg(F.count("*").alias("met")).where("met > 1")
-    met = stored(in_bands.join(crowded, "band"), "bands")
-    known = met.groupBy("doc_id").agg(F.sum("met").alias("known"))
-    hubs = (
-        met.join(known, "doc_id")
-        .groupBy("band")
-        .agg(F.max(F.struct("known", F.expr("-doc_id AS id"), "n_shingles")).alias("hub"))
-        .select("band", F.expr("-hub.id AS hub"), F.col("hub.n_shingles").alias("hub_size"))
-    )
-    sizes = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
-    spokes = met.join(hubs, "band").where((F.col("doc_id") != F.col("hub")) & sizes(F.col("n_shingles"), F.col("hub_size")))
-    pairs = spokes.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-    links = stored(confirm_pairs(pairs, sketches, docs, similarity), "hub-links")
-
-    # Members of a bucket that are still apart.
-    first = stored(connected_components(links, "a", "b"), "hub-components")
-    labelled = met.join(first.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")
-    )
-    split = labelled.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    apart = stored(labelled.join(split.select("band"), "band", "left_semi"), "apart")
-    other = apart.select("band", F.col("doc_id").alias("b"), F.col("n_shingles").alias("nb"), F.col("part").alias("pb"))
-    across = apart.join(other, "band").where(
-        (F.col("doc_id") < F.col("b")) & (F.col("part") != F.col("pb")) & sizes(F.col("n_shingles"), F.col("nb"))
-    )
-    compared = pairs.select("a", "b")
-    rest = across.select(F.col("doc_id").alias("a"), "b").distinct().join(compared, ["a", "b"], "left_anti")
-    more = stored(confirm_pairs(rest, sketches, docs, similarity), "more-links")
-    groups = connected_components(links.union(more), "a", "b").select(
+    items = heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands")
+    groups = linked_groups(items, lambda pairs: confirm_pairs(pairs, sketches, docs, similarity), similarity).select(
         F.col("vertex").alias("class_id"), F.col("component").alias("component_id")
     )
     found = members.join(groups, "class_id", "left").select(
