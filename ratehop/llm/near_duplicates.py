@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehop.llm.banding import linked_groups
-from ratehop.llm.text_arrays import mix, shingles, slices, split_words, word_hashes
+from ratehop.llm.text_arrays import mix, shingle_sets, slices
 from ratehop.session import scratch_dir, table_path
 
 WIDTH = 5
@@ -56,21 +56,10 @@ def fill_empty(sketch: np.ndarray) -> np.ndarray:
     return out
 
 
-def distinct_sorted(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of each text's hashes, ascending, and where each text begins."""
-    parts = []
-    for i, j in zip(first[:-1], first[1:]):
-        own = np.sort(hashes[i:j])
-        parts.append(own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own)
-    begin = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
-    return (np.concatenate(parts) if parts else hashes[:0]), begin
-
-
 def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sketch rows of documents with at least one word."""
     for batch in slices(batches):
-        words = split_words(batch.column("text"), lower=True)
-        sets, begin = distinct_sorted(*shingles(word_hashes(words), words.first, WIDTH))
+        sets, begin = shingle_sets(batch.column("text"), WIDTH)
         size = np.diff(begin)
         full = np.flatnonzero(size)
         if not len(full):
@@ -135,39 +124,16 @@ def _plausible(similarity: float):
     return run
 
 
-def _confirmed(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(slices(batches, "ta"), "tb"):
-            sets = []
-            for column in ("ta", "tb"):
-                words = split_words(batch.column(column), lower=True)
-                sets.append(distinct_sorted(*shingles(word_hashes(words), words.first, WIDTH)))
-            (x, i), (y, j) = sets
-            keep = []
-            for k in range(batch.num_rows):
-                n, m = i[k + 1] - i[k], j[k + 1] - j[k]
-                common = len(np.intersect1d(x[i[k] : i[k + 1]], y[j[k] : j[k + 1]], assume_unique=True))
-                keep.append(common > 0 and 100 * common >= percent * (n + m - common))
-            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
-
-    return run
-
-
-def confirm_pairs(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs ``(a, b)`` of document ids whose full shingle sets are similar enough."""
+def plausible_pairs(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of document ids whose registers do not rule out the similarity."""
 
     def sketch_of(end: str) -> DataFrame:
         return sketches.select(
             F.col("doc_id").alias(end), F.col("registers").alias(f"r{end}"), F.col("n_shingles").alias(f"n{end}")
         )
 
-    def text_of(end: str) -> DataFrame:
-        return docs.select(F.col("doc_id").alias(end), F.col("text").alias(f"t{end}"))
-
     met = pairs.join(sketch_of("a"), "a").join(sketch_of("b"), "b")
-    plausible = met.mapInArrow(_plausible(similarity), "a bigint, b bigint")
-    both = plausible.join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "ta", "tb")
-    return both.mapInArrow(_confirmed(round(100 * similarity)), "a bigint, b bigint")
+    return met.mapInArrow(_plausible(similarity), "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -186,14 +152,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     docs.mapInArrow(sketch_batches, SKETCH).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     identity = ["set_a", "set_b", "n_shingles"]
-    classes = sketches.groupBy(identity).agg(F.min("doc_id").alias("class_id"))
+    sketches.groupBy(identity).agg(F.min("doc_id").alias("class_id")).write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
     members = sketches.select("doc_id", *identity).join(classes, identity).select("doc_id", "n_shingles", "class_id")
 
     heads = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    items = heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands")
-    groups = linked_groups(items, lambda pairs: confirm_pairs(pairs, sketches, docs, similarity), similarity).select(
-        F.col("vertex").alias("class_id"), F.col("component").alias("component_id")
-    )
+    groups = linked_groups(
+        heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands"),
+        docs.select(F.col("doc_id").alias("id"), "text"),
+        similarity,
+        lambda pairs: plausible_pairs(pairs, sketches, similarity),
+    ).select(F.col("vertex").alias("class_id"), F.col("component").alias("component_id"))
     found = members.join(groups, "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")
     )

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratehop.llm.banding import linked_groups
-from ratehop.llm.near_duplicates import distinct_sorted
 from ratehop.llm.text_arrays import Words, mix, shingles, slices, split_words, text_bytes, word_hashes
 from ratehop.session import scratch_dir, table_path
 
@@ -79,27 +78,6 @@ def sentence_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def _confirmed(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ta"):
-            sets = []
-            for column in ("ta", "tb"):
-                words = split_words(batch.column(column))
-                sets.append(distinct_sorted(*shingles(word_hashes(words), words.first)))
-            (x, i), (y, j) = sets
-            pair = np.arange(batch.num_rows)
-            rows = np.concatenate([np.repeat(pair, np.diff(i)), np.repeat(pair, np.diff(j))])
-            values = np.concatenate([x, y])
-            order = np.lexsort((values, rows))
-            rows, values = rows[order], values[order]
-            shared = (rows[1:] == rows[:-1]) & (values[1:] == values[:-1])
-            common = np.bincount(rows[1:][shared], minlength=batch.num_rows)
-            union = np.diff(i) + np.diff(j) - common
-            yield batch.filter(pa.array((common > 0) & (100 * common >= percent * union))).select(["a", "b"])
-
-    return run
-
-
 def repeated_sentences(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Sentences with a similar one elsewhere: ``doc_id, word, n_words, begin, finish, first_doc_id``."""
     spark = docs.sparkSession
@@ -109,14 +87,8 @@ def repeated_sentences(docs: DataFrame, similarity: float = SIMILARITY) -> DataF
     found.write.option("compression", "zstd").parquet(f"{folder}/sentences")
     sentences = spark.read.parquet(f"{folder}/sentences")
 
-    def text_of(end: str) -> DataFrame:
-        return sentences.select(F.col("id").alias(end), F.col("sentence").alias(f"t{end}"))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "ta", "tb")
-        return both.mapInArrow(_confirmed(round(100 * similarity)), "a bigint, b bigint")
-
-    groups = linked_groups(sentences.select("id", "size", "bands"), confirm, similarity)
+    texts = sentences.select("id", F.col("sentence").alias("text"))
+    groups = linked_groups(sentences.select("id", "size", "bands"), texts, similarity)
     members = sentences.select("id", "doc_id", "word", "n_words", "begin", "finish").join(
         groups.withColumnRenamed("vertex", "id"), "id"
     )

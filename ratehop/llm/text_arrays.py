@@ -130,3 +130,19 @@ def shingles(hashes: np.ndarray, first: np.ndarray, width: int = 5) -> tuple[np.
         whole += np.where(n[short] > k, padded[first[short] + k] * BYTE_VALUES[k], np.uint64(0))
     out[begin[short]] = whole
     return mix(out), begin
+
+
+def distinct_sorted(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each text's hashes, ascending, and where each text begins."""
+    parts = []
+    for i, j in zip(first[:-1], first[1:]):
+        own = np.sort(hashes[i:j])
+        parts.append(own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own)
+    begin = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
+    return (np.concatenate(parts) if parts else hashes[:0]), begin
+
+
+def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: words between ASCII white space, A-Z in lower case."""
+    words = split_words(texts, lower=True)
+    return distinct_sorted(*shingles(word_hashes(words), words.first, width))
