@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehop.llm.decontamination import remove_contaminated
+from ratehop.llm.documents import rows_of
 from ratehop.llm.language_spans import UNKNOWN, fit_languages, label_languages
 from ratehop.llm.lexical_packing import pack_documents
 from ratehop.llm.near_duplicates import near_duplicate_groups
@@ -30,14 +31,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents without a main language: no letters, or no language with half of them."""
     labels = label_languages(docs, fit_languages(docs))
     good = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE)
-    kept = labels.where(good).select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    return rows_of(docs, labels.where(good))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    return rows_of(docs, near_duplicate_groups(docs).where("kept"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehop.llm.documents import ids_and_texts, rows_of
 from ratehop.llm.text_arrays import shingles, slices, split_words, word_hashes
 from ratehop.session import scratch_dir, table_path
 
@@ -142,7 +143,7 @@ def benchmark_overlaps(
     texts match nothing on either side. Repeated items give one row. Other columns are ignored.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
@@ -164,8 +165,7 @@ def benchmark_overlaps(
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``docs`` without the documents that cover a benchmark item."""
-    hit = benchmark_overlaps(docs, benchmark, min_coverage).select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hit, F.col("doc_id") == F.col("_hit"), "left_anti")
+    return rows_of(docs, benchmark_overlaps(docs, benchmark, min_coverage), "left_anti")
 
 
 def document_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratehop.llm.documents import ids_and_texts
 from ratehop.llm.text_arrays import slices
 from ratehop.llm.word_tokens import tokenizer_path, word_encoder
 from ratehop.session import scratch_dir, table_path
@@ -131,7 +132,7 @@ def write_tokens(
     null or empty text is that id alone. An empty table gives a folder without blocks.
     ``tokenizer`` is a tokenizer file that every executor can read.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     blocks = ordered.mapInArrow(_encoded(tokenizer, end_id, block_tokens), BLOCK)
     blocks.withColumn("shard", F.spark_partition_id()).write.option("compression", "zstd").parquet(path)

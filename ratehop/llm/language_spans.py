@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehop.llm.documents import ids_and_texts
 from ratehop.llm.text_arrays import Words, slices, split_words
 from ratehop.session import table_path
 
@@ -208,7 +209,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
     or has no letter gives ``und``, score 0 and no spans, and so does an empty model. Of
     equally good languages the first in alphabetical order wins.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     return docs.mapInArrow(_labelled(docs.sparkSession.sparkContext.broadcast(model), penalty), LABELS)
 
 

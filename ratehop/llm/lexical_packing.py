@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehop.llm.documents import ids_and_texts
 from ratehop.llm.text_arrays import mix, slices
 from ratehop.llm.word_tokens import tokenizer_path, word_encoder
 from ratehop.session import table_path
@@ -145,7 +146,7 @@ def pack_documents(
     in signature order. ``tokenizer`` is a tokenizer file, with at most 65,536 ids, that
     every executor can read.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     encoded = docs.mapInArrow(_encoded(tokenizer, end_id), ENCODED)
     laid_out = encoded.repartitionByRange("signature", "doc_id").sortWithinPartitions("signature", "doc_id")
     return laid_out.mapInArrow(_packed(window, shard_tokens), PIECE)

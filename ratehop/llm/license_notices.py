@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehop.llm.documents import ids_and_texts
 from ratehop.llm.text_arrays import slices, split_words, word_hashes
 from ratehop.session import table_path
 
@@ -136,7 +137,7 @@ def find_notices(docs: DataFrame) -> DataFrame:
     in the UTF-8 text and their errors. ``score`` is 1 with an exact phrase, else the best
     notice's share of unchanged characters, else 0. Null and empty texts have no words.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     return docs.mapInArrow(_scanned, FOUND)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehop.llm.banding import linked_groups
+from ratehop.llm.documents import ids_and_texts
 from ratehop.llm.text_arrays import mix, shingle_sets, slices
 from ratehop.session import scratch_dir, table_path
 
@@ -144,11 +145,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     ``similarity``; ``component_id`` is the smallest id that links reach and ``kept`` marks
     the document that has it. A text of one to four words is a single shingle. Documents with
     a null, empty or blank text have no shingles and are linked with nothing. Other columns
-    are ignored; ``doc_id`` must be unique and not null.
+    are ignored, as are rows without a ``doc_id``; rows that repeat one count as one document.
     """
     spark = docs.sparkSession
     folder = scratch_dir(spark, "near-duplicates")
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     docs.mapInArrow(sketch_batches, SKETCH).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     identity = ["set_a", "set_b", "n_shingles"]
@@ -163,18 +164,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
         similarity,
         lambda pairs: plausible_pairs(pairs, sketches, similarity),
     ).select(F.col("vertex").alias("class_id"), F.col("component").alias("component_id"))
-    found = members.join(groups, "class_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")
-    )
-    return (
-        docs.select("doc_id")
-        .join(found, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.coalesce("n_shingles", F.lit(0)).cast("bigint").alias("n_shingles"),
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-        )
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    found = members.join(groups, "class_id", "left").groupBy("doc_id")
+    found = found.agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("component_id", "class_id")).alias("component_id"))
+    rows = docs.select("doc_id").distinct().join(found, "doc_id", "left")
+    component = F.coalesce("component_id", "doc_id")
+    return rows.select(
+        "doc_id",
+        F.coalesce("n_shingles", F.lit(0)).cast("bigint").alias("n_shingles"),
+        component.alias("component_id"),
+        (component == F.col("doc_id")).alias("kept"),
     )
 
 

@@ -18,8 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratehop.llm.banding import linked_groups
+from ratehop.llm.documents import ids_and_texts
 from ratehop.llm.text_arrays import Words, mix, shingles, slices, split_words, text_bytes, word_hashes
 from ratehop.session import scratch_dir, table_path
 
@@ -82,7 +84,7 @@ def repeated_sentences(docs: DataFrame, similarity: float = SIMILARITY) -> DataF
     """Sentences with a similar one elsewhere: ``doc_id, word, n_words, begin, finish, first_doc_id``."""
     spark = docs.sparkSession
     folder = scratch_dir(spark, "repeated-passages")
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     found = docs.mapInArrow(sentence_batches, SENTENCE).withColumn("id", F.monotonically_increasing_id())
     found.write.option("compression", "zstd").parquet(f"{folder}/sentences")
     sentences = spark.read.parquet(f"{folder}/sentences")
@@ -128,22 +130,18 @@ def repeated_passages(
     )
 
 
-def _cut(schema: pa.Schema):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            data, at = text_bytes(batch.column("text"))
-            raw, texts = data.tobytes(), batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column("_spans").to_pylist()):
-                if spans:
-                    text, kept, to = raw[at[i] : at[i + 1]], [], 0
-                    for span in sorted(spans, key=lambda s: s["begin"]):
-                        kept.append(text[to : span["begin"]])
-                        to = span["finish"]
-                    texts[i] = b"".join([*kept, text[to:]]).decode()
-            columns = [pa.array(texts, schema.field("text").type) if n == "text" else batch.column(n) for n in schema.names]
-            yield pa.record_batch(columns, names=schema.names)
-
-    return run
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without their spans, each with its row."""
+    for batch in slices(batches):
+        data, at = text_bytes(batch.column("text"))
+        raw, texts = data.tobytes(), []
+        for i, spans in enumerate(batch.column("spans").to_pylist()):
+            text, kept, to = raw[at[i] : at[i + 1]], [], 0
+            for span in sorted(spans, key=lambda s: s["begin"]):
+                kept.append(text[to : span["begin"]])
+                to = max(to, span["finish"])
+            texts.append(b"".join([*kept, text[to:]]).decode())
+        yield pa.record_batch([pa.array(texts), batch.column("row")], names=["text", "row"])
 
 
 def remove_repeated_passages(
@@ -156,19 +154,17 @@ def remove_repeated_passages(
     null or blank before stay as they are.
     """
     passages = repeated_passages(docs, similarity, min_words).where("removed")
-    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "finish")).alias("_spans"))
-    marked = docs.join(spans.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    hit = marked.where("_spans IS NOT NULL")
-    cut = hit.mapInArrow(_cut(_arrow(docs)), docs.schema).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "finish")).alias("spans"))
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    marked = rows.join(spans, "doc_id", "left")
+    hit = marked.where("spans IS NOT NULL").select("spans", F.col("row.text").alias("text"), "row")
+    cut = hit.mapInArrow(_cut, T.StructType([hit.schema["text"], hit.schema["row"]]))
+    cut = cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return marked.where("_spans IS NULL").drop("_spans").unionByName(cut)
-
-
-def _arrow(docs: DataFrame) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(docs.schema)
+        changed["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    cut = cut.select([changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return marked.where("spans IS NULL").select("row.*").union(cut)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

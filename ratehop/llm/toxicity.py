@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehop.llm.documents import ids_and_texts
 from ratehop.llm.text_arrays import BYTE_VALUES, Words, mix, slices, split_words, word_hashes
 from ratehop.session import table_path
 
@@ -122,7 +123,7 @@ def score_toxicity(docs: DataFrame, weights: pd.DataFrame, threshold: float = TH
 
     A null or empty text gets the score of the constant alone.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     model = docs.sparkSession.sparkContext.broadcast(weights)
     scores = docs.mapInArrow(_scored(model), "doc_id bigint, score double")
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
