@@ -1,7 +1,7 @@
 """Quality rules from word counts and from distribution divergence, in DataFrame functions only.
 
 Each document gets two histograms: its characters by class, and its words by a list of
-common function words plus one bin for all others. The same histograms, summed over all
+common function words plus one bin for all others. The same histograms, averaged over all
 documents of a language that pass the base rules, are the references. A document is kept
 when both of its histograms lie within a Jensen-Shannon distance of one language's
 reference; texts too short for a stable histogram are not judged by it.
@@ -107,19 +107,16 @@ def js_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda t, x: t + x) / 2, F.lit(0.0)))
 
 
-def _references(counts: DataFrame) -> Column:
-    """An array with the summed histograms of each language as shares."""
-    sizes = {"chars": len(CHARACTER_CLASSES) + 2, "common": len(VOCABULARY) + 1}
-    sums = [F.sum(F.col(name)[k]).alias(f"{name}_{k}") for name, n in sizes.items() for k in range(n)]
-    known = counts.where(F.col("lang").isin(list(COMMON_WORDS)) & ~F.col("base_failed"))
+def _references(shares: DataFrame) -> Column | None:
+    """An array with the mean histograms of each language; None where no language has texts to learn from."""
+    sizes = {"char_shares": len(CHARACTER_CLASSES) + 2, "word_shares": len(VOCABULARY) + 1}
+    means = [F.avg(F.col(name)[k]).alias(f"{name}_{k}") for name, n in sizes.items() for k in range(n)]
+    known = shares.where(F.col("lang").isin(list(COMMON_WORDS)) & ~F.col("base_failed"))
     found = []
-    for row in known.groupBy("lang").agg(*sums).orderBy("lang").collect():
-        parts = [F.lit(row["lang"]).alias("lang")]
-        for name, n in sizes.items():
-            own = [row[f"{name}_{k}"] for k in range(n)]
-            parts.append(F.lit([x / max(sum(own), 1) for x in own]).cast("array<double>").alias(name))
-        found.append(F.struct(*parts))
-    return F.array(*found)
+    for row in known.where(F.col("n_words") >= MIN_COMPARED_WORDS).groupBy("lang").agg(*means).orderBy("lang").collect():
+        parts = [F.lit([row[f"{name}_{k}"] for k in range(n)]).cast("array<double>").alias(name) for name, n in sizes.items()]
+        found.append(F.struct(F.lit(row["lang"]).alias("lang"), *parts))
+    return F.array(*found) if found else None
 
 
 def judge_distributions(docs: DataFrame) -> DataFrame:
@@ -137,15 +134,19 @@ def judge_distributions(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     text_counts(docs).withColumn("base_failed", failed).write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
-    references = _references(counts)
     shares = counts.withColumns({"char_shares": _shares(F.col("chars")), "word_shares": _shares(F.col("common"))})
+    references = _references(shares)
 
     def compared(reference: Column) -> Column:
-        chars, words = js_distance(F.col("char_shares"), reference["chars"]), js_distance(F.col("word_shares"), reference["common"])
+        chars = js_distance(F.col("char_shares"), reference["char_shares"])
+        words = js_distance(F.col("word_shares"), reference["word_shares"])
         return F.struct((chars + words).alias("sum"), reference["lang"].alias("lang"), chars.alias("chars"), words.alias("words"))
 
-    long = F.col("n_words") >= MIN_COMPARED_WORDS
-    judged = shares.withColumn("near", F.when(long, F.array_min(F.transform(references, compared))))
+    nearest = F.lit(None).cast("struct<sum:double,lang:string,chars:double,words:double>")
+    if references is not None:
+        long = F.col("n_words") >= MIN_COMPARED_WORDS
+        nearest = F.when(long, F.array_min(F.transform(references, compared)))
+    judged = shares.withColumn("near", nearest)
     near = (F.col("near.chars") <= MAX_CHARACTER_DISTANCE) & (F.col("near.words") <= MAX_WORD_DISTANCE)
     return judged.select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"],

@@ -86,19 +86,20 @@ class Index:
 def packing_order(docs: list[np.ndarray], window: int = WINDOW) -> list[int]:
     """The order in which a shard's documents are laid end to end."""
     index, free, order, filled, following = Index(docs), np.ones(len(docs), bool), [], 0, 0
-    seed, queue = None, iter(())
+    queue = iter(())
     while len(order) < len(docs):
         best = next((d for d in queue if free[d]), None)
-        if best is None:
+        alone = best is None
+        if alone:
             while not free[following]:
                 following += 1
             best = following
         free[best] = False
         order.append(int(best))
         before, filled = filled, filled + len(docs[best])
-        if seed is None or filled // window > before // window:
-            seed = best  # it reaches into a new window
-            queue = iter(index.neighbours(seed, free))
+        reaches_on = filled % window and filled // window > before // window
+        if alone or before % window == 0 or reaches_on:
+            queue = iter(index.neighbours(best, free))
     return order
 
 
