@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: an optional minus sign and decimal digits, nothing else.
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"^-?[0-9]+\z"
 # A finite decimal number: digits with an optional fraction ("4", "4.0"); no NaN or inf.
-NUM_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUM_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # White space removed around a whole line: blank, tab, newline, vertical tab, form feed, return.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 
@@ -36,7 +36,7 @@ def trim_blanks(c: str | Column) -> Column:
 
 
 def has_outer_whitespace(c: str | Column) -> Column:
-    return col_of(c).rlike(f"^{WHITESPACE_CLASS}|{WHITESPACE_CLASS}$")
+    return col_of(c).rlike(f"^{WHITESPACE_CLASS}|{WHITESPACE_CLASS}\\z")
 
 
 def split_fields(c: str | Column, limit: int = -1) -> Column:
@@ -70,9 +70,24 @@ def is_num_text(c: Column) -> Column:
     return F.coalesce(c.rlike(NUM_PATTERN), F.lit(False))
 
 
+# Well-formed UTF-8 sequences and runs of ASCII, for text that was decoded as Latin-1.
+_UTF8_SEQUENCE = (
+    r"[\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+    r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
+
+
 def decode_utf8(c: str | Column) -> Column:
-    """Decode bytes as UTF-8, turning every byte outside a valid sequence into U+FFFD."""
-    return F.call_function("make_valid_utf8", col_of(c).cast("string"))
+    """Decode bytes as UTF-8, turning every byte outside a valid sequence into U+FFFD.
+
+    ``make_valid_utf8`` would turn the start of a broken sequence into a single U+FFFD however
+    many bytes it has. Only text with an invalid byte takes the slower way: seen as Latin-1,
+    each stray byte is replaced by the three bytes of U+FFFD.
+    """
+    text = col_of(c).cast("string")
+    stray = rf"\G((?:{_UTF8_SEQUENCE})*+)[\x80-\xFF]"
+    mended = F.regexp_replace(decode_latin1(c), stray, "$1\u00ef\u00bf\u00bd")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))
 
 
 def decode_latin1(c: str | Column) -> Column:

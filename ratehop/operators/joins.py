@@ -13,7 +13,7 @@ measured to be small enough, it is broadcast instead and nothing needs salting.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +90,7 @@ def salted_join(
     key: str,
     how: str = "inner",
     *,
-    hot: DataFrame | None = None,
+    hot: DataFrame | Callable[[], DataFrame] | None = None,
     min_share: float = DEFAULT_HOT_SHARE,
 ) -> DataFrame:
     """Equi-join on ``key`` that stays balanced when a few keys of ``big`` hold many rows.
@@ -100,13 +100,17 @@ def salted_join(
     Otherwise each hot key of ``big`` is spread over its own number of salt buckets (see
     :func:`hot_keys`) and the matching rows of ``small`` are copied into each bucket. ``how`` may be ``inner``, ``left``,
     ``left_semi`` or ``left_anti`` (``big`` is the left side; each of its rows meets every
-    matching ``small`` row exactly once). ``hot`` may pass a precomputed hot-key frame.
+    matching ``small`` row exactly once). ``hot`` may pass a precomputed hot-key frame, or a
+    function that makes one when it is needed.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"salted_join does not support how={how!r}")
     if fits_broadcast(small):
         return big.join(F.broadcast(small), key, how)
-    hot = hot if hot is not None else hot_keys(big, key, min_share)
+    if callable(hot):
+        hot = hot()
+    elif hot is None:
+        hot = hot_keys(big, key, min_share)
     joined = salt_rows(big, key, hot).join(replicate_rows(small, key, hot), [key, "_salt"], how)
     return joined.drop("_salt")
 

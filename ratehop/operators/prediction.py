@@ -15,26 +15,41 @@ a large share of the rows; the hot keys are found once and reused by every join.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehop.operators.joins import hot_keys, salted_join
 from ratehop.session import checkpoint_root
 
 
-@dataclass
+DEFAULT_SHRINKAGE = (25.0, 100.0)
+
+
 class HotKeys:
-    """Hot movie and user ids of a rating table (each list has a proven size bound)."""
+    """Hot movie and user ids of a rating table: at most ``1/min_share`` rows each.
+
+    Each list is looked for when a join first has to salt its key, and then kept.
+    """
+
+    def __init__(self, rows: DataFrame, min_share: float = 0.002):
+        self._rows, self._min_share = rows, min_share
+
+    @functools.cached_property
+    def _movies(self) -> DataFrame:
+        return hot_keys(self._rows, "movie_id", self._min_share)
+
+    @functools.cached_property
+    def _users(self) -> DataFrame:
+        return hot_keys(self._rows, "user_id", self._min_share)
 
-    movies: DataFrame
-    users: DataFrame
+    def movies(self) -> DataFrame:
+        return self._movies
 
-    @classmethod
-    def of(cls, spark: SparkSession, rows: DataFrame, min_share: float = 0.002) -> HotKeys:
-        # Each is a small local table of at most 1/min_share rows.
-        return cls(hot_keys(rows, "movie_id", min_share), hot_keys(rows, "user_id", min_share))
+    def users(self) -> DataFrame:
+        return self._users
 
 
 def _ratings(rows: DataFrame) -> DataFrame:
@@ -86,8 +101,8 @@ def fit_baseline(
     train: DataFrame,
     hot: HotKeys,
     *,
-    movie_shrinkage: float = 25.0,
-    user_shrinkage: float = 100.0,
+    movie_shrinkage: float = DEFAULT_SHRINKAGE[0],
+    user_shrinkage: float = DEFAULT_SHRINKAGE[1],
     low: float = 1.0,
     high: float = 5.0,
 ) -> BaselineModel:
@@ -123,15 +138,19 @@ def choose_shrinkage(
 
     For one movie shrinkage, every user shrinkage shares the same per-user residual sums
     and counts, so the whole user grid is scored in a single aggregate over the held-out
-    rows: the search costs one pass per movie shrinkage.
+    rows: the search costs one pass per movie shrinkage. Without rows on either side there is
+    nothing to choose from, and the result is ``DEFAULT_SHRINKAGE``.
     """
-    rated = _ratings(fit_rows)
+    rated, held = _ratings(fit_rows), _ratings(holdout_rows)
+    if rated.isEmpty() or held.isEmpty():
+        return DEFAULT_SHRINKAGE
     mu = F.lit(_mean(rated))
-    held = _ratings(holdout_rows)
+    checkpoint_root(fit_rows.sparkSession)
     best: tuple[float, float, float] | None = None
     for ms in movie_grid:
-        movie_effects = _movie_effects(rated, mu, ms)
-        user_sums = _user_sums(rated, movie_effects, mu, hot)
+        # Stored once: the joins below first measure these small sides and then read them.
+        movie_effects = _movie_effects(rated, mu, ms).checkpoint(eager=True)
+        user_sums = _user_sums(rated, movie_effects, mu, hot).checkpoint(eager=True)
         with_movie = salted_join(held, movie_effects, "movie_id", "left", hot=hot.movies)
         scored = salted_join(with_movie, user_sums, "user_id", "left", hot=hot.users)
         base = mu + F.coalesce(F.col("b_movie"), F.lit(0.0))
@@ -144,9 +163,7 @@ def choose_shrinkage(
             err = row[f"e{i}"]
             if err is not None and (best is None or err < best[0]):
                 best = (err, ms, us)
-    if best is None:
-        raise ValueError("no held-out rows")
-    return best[1], best[2]
+    return best[1:] if best else DEFAULT_SHRINKAGE
 
 
 def rmse(df: DataFrame, label: str, prediction: str) -> float:

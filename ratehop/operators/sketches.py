@@ -6,21 +6,15 @@
   beyond that; they merge across tasks.
 * Quantiles: Greenwald–Khanna summaries (``percentile_approx``), rank error at most
   ``n / accuracy``.
-* Heavy hitters: Misra–Gries summaries. Each task keeps at most ``k`` counters while it
-  reads its rows in Arrow batches; summing the per-task counters per key is a valid
-  merge, and every estimate undercounts the true count by at most ``N / (k + 1)``.
+* Heavy hitters: ``approx_top_k``, which keeps a fixed number of counters per task and
+  merges them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehop.session import checkpoint_root
-
 
 def approx_distinct(df: DataFrame, key: str, value: str, name: str, *, lg_k: int = 14) -> DataFrame:
     """Estimated distinct ``value`` count per ``key``.
@@ -38,39 +32,14 @@ def approx_median(df: DataFrame, key: str, value: str, name: str, *, accuracy: i
     return df.groupBy(key).agg(F.percentile_approx(value, 0.5, accuracy).alias(name))
 
 
-def _misra_gries(key: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counters = counters.add(batch[key].value_counts(), fill_value=0)
-            if len(counters) > k:
-                floor = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - floor
-                counters = counters[counters > 0]
-        keys = pd.array(counters.index.astype("int64"), dtype="Int64")
-        out = pd.DataFrame({key: keys, "_count": counters.to_numpy(dtype="int64")})
-        # One extra row with a missing key carries the number of rows the task read.
-        total = pd.DataFrame({key: pd.array([None], dtype="Int64"), "_count": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, key: str, *, min_share: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, *, min_share: float = 0.01, max_items: int = 10_000) -> DataFrame:
     """Keys holding about ``min_share`` of the rows or more, with estimated counts.
 
-    Every key with at least ``min_share·N + N/(k+1)`` rows is reported, none with fewer
-    than ``min_share·N`` rows is, and ``est_count`` undercounts by at most ``N/(k+1)``.
-    Each task holds at most ``k`` counters plus one Arrow batch.
+    One aggregate with at most ``max_items`` counters per task finds them. A count may be off by
+    about ``3.5 / max_items`` of all rows, and so may the share from which a key is reported.
     """
-    rows = df.select(F.col(key).cast("bigint").alias(key)).where(F.col(key).isNotNull())
-    summaries = rows.mapInPandas(_misra_gries(key, k), schema=f"{key} bigint, _count bigint")
-    # The summaries (at most k + 1 rows per task) are checkpointed once, so the input is
-    # read a single time for both the counters and the row total.
-    checkpoint_root(df.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    total = summaries.where(F.col(key).isNull()).agg(F.sum("_count")).first()[0] or 0
-    merged = summaries.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_count").cast("bigint").alias("est_count"))
-    return merged.where(F.col("est_count") >= F.lit(total * min_share))
+    most = min(max_items, int(1 / min_share) + 1)  # no more keys can hold the share
+    rows = df.select(F.col(key).cast("bigint").alias("_key")).where("_key IS NOT NULL")
+    top = rows.agg(F.expr(f"approx_top_k(_key, {most}, {max_items})").alias("_top"), F.count("*").alias("_rows"))
+    found = top.select("_rows", F.inline("_top")).where(F.col("count") >= F.col("_rows") * min_share)
+    return found.select(F.col("item").alias(key), F.col("count").alias("est_count"))

@@ -27,9 +27,9 @@ def approx_rating_median(spark: SparkSession, tables_dir: str, *, accuracy: int
     return approx_median(inputs.ratings(spark, tables_dir, "loose"), "movie_id", "rating", "median_rating", accuracy=accuracy)
 
 
-def approx_heavy_movies(spark: SparkSession, tables_dir: str, *, min_share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_heavy_movies(spark: SparkSession, tables_dir: str, *, min_share: float = 0.01, max_items: int = 10_000) -> DataFrame:
     """Movies holding about one percent or more of all valid (whole-rule) lines, with estimated counts."""
-    return heavy_hitters(inputs.ratings(spark, tables_dir, "whole"), "movie_id", min_share=min_share, k=k)
+    return heavy_hitters(inputs.ratings(spark, tables_dir, "whole"), "movie_id", min_share=min_share, max_items=max_items)
 
 
 # Files delivered from this moment on form the held-out test set.
@@ -52,12 +52,13 @@ def predict_ratings(spark: SparkSession, tables_dir: str, *, test_from: dt.datet
     # training, tuning and prediction passes read typed, compressed columns instead of
     # re-parsing text, and the lineage stops at the table.
     typed = scratch_dir(spark, "typed-ratings")
-    parse_ratings(lines.where(dated), "whole", keep=("file_time",)).write.parquet(typed)
+    rated = parse_ratings(lines.where(dated), "whole", keep=("file_time",))
+    rated.withColumn("rating", F.col("rating").try_cast("int")).write.parquet(typed)
     rows = spark.read.parquet(typed)
     cutoff = F.lit(test_from).cast("timestamp_ntz")
     train = rows.where(F.col("file_time") < cutoff)
     test = rows.where(F.col("file_time") >= cutoff).select("movie_id", "user_id", "rating")
-    hot = HotKeys.of(spark, train)
+    hot = HotKeys(train)
     # Shrinkage is chosen on the last training year, held out from a fit on earlier files.
     holdout_from = cutoff - F.expr("INTERVAL 1 YEAR")
     movie_shrinkage, user_shrinkage = choose_shrinkage(

@@ -66,6 +66,10 @@ def edge_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_pair = parsed.groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum(F.col("_padded").cast("long")).alias("_padded")
     )
+    # Both summaries below read the pairs, so the lines are scanned once and the pairs stored.
+    pairs = scratch_dir(spark, "edge-pairs")
+    per_pair.write.parquet(pairs)
+    per_pair = spark.read.parquet(pairs)
     vertices = g.vertex_set(per_pair).select(F.count(F.lit(1))).scalar()
     totals = per_pair.agg(
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
@@ -167,15 +171,14 @@ def shortest_distances_resumable(spark: SparkSession, tables_dir: str, output_pa
     return shortest_distances(spark, tables_dir, output_path, state_dir=state)
 
 
-def round_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+def round_states(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The two-source distance table after each round 0..5.
 
-    Each round's newly reached accounts are stored as their own folder
-    (``rounds/distance=<r>``); the state after round ``r`` is the union of folders
-    ``0..r``, expanded here to one row per (round, vertex).
+    The whole table after round ``r`` is stored as ``round=<r>`` in ``state_dir`` (a new folder;
+    by default one below the checkpoint root), and all of them are returned.
     """
     search = _search(spark, tables_dir, TWO_SOURCES, max_hops=HOP_LIMIT, require_out_edge=True)
-    return g.round_states(search.run(), HOP_LIMIT)
+    return g.store_round_states(search, HOP_LIMIT, state_dir or scratch_dir(spark, "round-states"))
 
 
 def _bfs_sql(seeds: str, limit: int | None) -> str:

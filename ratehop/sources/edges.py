@@ -17,9 +17,9 @@ from ratehop.functions.text import WHITESPACE_CLASS, has_outer_whitespace, strip
 from ratehop.sources.ratings import fail_unless
 
 # Two unsigned integers separated by one comma, optionally wrapped in white space.
-EDGE_LINE_PATTERN = rf"^{WHITESPACE_CLASS}*[0-9]+,[0-9]+{WHITESPACE_CLASS}*$"
+EDGE_LINE_PATTERN = rf"^{WHITESPACE_CLASS}*[0-9]+,[0-9]+{WHITESPACE_CLASS}*\z"
 # The same with at most 18 digits per id, which always fit in 64 bits.
-SHORT_EDGE_LINE_PATTERN = rf"^{WHITESPACE_CLASS}*[0-9]{{1,18}},[0-9]{{1,18}}{WHITESPACE_CLASS}*$"
+SHORT_EDGE_LINE_PATTERN = rf"^{WHITESPACE_CLASS}*[0-9]{{1,18}},[0-9]{{1,18}}{WHITESPACE_CLASS}*\z"
 
 
 def _edge_parts(line_col: str):

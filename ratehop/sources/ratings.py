@@ -35,26 +35,29 @@ RULES = ("whole", "dated", "exact", "loose")
 _INT = r"-?[0-9]+"
 _SHORT_INT = r"-?[0-9]{1,18}"
 _NUM = r"-?[0-9]+(\.[0-9]+)?"
+_SHORT_NUM = r"-?[0-9]{1,300}(\.[0-9]+)?"
 _REST = r"(,.*)?"
 
 
-def _rule_patterns(i: str, movie: str) -> dict[str, str]:
+def _rule_patterns(i: str, num: str, movie: str) -> dict[str, str]:
     # One anchored pattern per rule describes the fields it needs; ``(?s)`` lets the rest of
-    # the line hold any character. The movie id of the whole rule is always an integer.
+    # the line hold any character and ``\z`` ends it, where ``$`` would let a line terminator
+    # pass. The movie id of the whole rule is always an integer.
     return {
-        "whole": rf"(?s)^{i},{i},{i}{_REST}$",
-        "dated": rf"(?s)^{movie},{i},{_NUM},[^,]{{4,}}{_REST}$",
-        "exact": rf"(?s)^{movie},[^,]*, *{_NUM} *,[^,]*$",
-        "loose": rf"(?s)^{movie},[^,]*, *{_NUM} *{_REST}$",
+        "whole": rf"(?s)^{i},{i},{i}{_REST}\z",
+        "dated": rf"(?s)^{movie},{i},{num},[^,]{{4,}}{_REST}\z",
+        "exact": rf"(?s)^{movie},[^,]*, *{num} *,[^,]*\z",
+        "loose": rf"(?s)^{movie},[^,]*, *{num} *{_REST}\z",
     }
 
 
-RULE_PATTERNS = _rule_patterns(_INT, _INT)
-# The same shapes with integers of at most 18 digits, which always fit in 64 bits.
-SHORT_RULE_PATTERNS = _rule_patterns(_SHORT_INT, _SHORT_INT)
+RULE_PATTERNS = _rule_patterns(_INT, _NUM, _INT)
+# The same shapes with integers of at most 18 digits, which always fit in 64 bits, and decimals
+# of at most 300 digits before the point, which are always finite as doubles.
+SHORT_RULE_PATTERNS = _rule_patterns(_SHORT_INT, _SHORT_NUM, _SHORT_INT)
 # With text movie ids (``id_type='string'``) any first field is accepted, except by ``whole``.
-TEXT_ID_RULE_PATTERNS = _rule_patterns(_INT, "[^,]*")
-SHORT_TEXT_ID_RULE_PATTERNS = _rule_patterns(_SHORT_INT, "[^,]*")
+TEXT_ID_RULE_PATTERNS = _rule_patterns(_INT, _NUM, "[^,]*")
+SHORT_TEXT_ID_RULE_PATTERNS = _rule_patterns(_SHORT_INT, _SHORT_NUM, "[^,]*")
 # Integer fields of each rule that must fit in 64 bits.
 RULE_INT_FIELDS = {"whole": (1, 2, 3), "dated": (1, 2), "exact": (1,), "loose": (1,)}
 ID_TYPES = ("bigint", "string")
@@ -65,7 +68,7 @@ def rule_check(rule: str, line: str | Column = "line", *, strip: bool = False, i
 
     Checking the shape with one regular expression is several times cheaper than
     splitting the line and testing each field. A line whose integers have at most 18
-    digits passes on that one test; only longer integers are cast to check their range.
+    digits passes on that one test; only longer numbers are cast to check their range.
     With ``id_type='string'`` the movie id may be any text (``032`` and ``32`` differ),
     except under the whole rule.
     """
@@ -81,6 +84,8 @@ def rule_check(rule: str, line: str | Column = "line", *, strip: bool = False, i
     for i in RULE_INT_FIELDS[rule]:
         if not (text_ids and i == 1):
             fits = fits & nth_field(text, i).try_cast("bigint").isNotNull()
+    if rule != "whole":
+        fits = fits & (F.abs(trim_blanks(nth_field(text, 3)).try_cast("double")) < F.lit(float("inf")))
     short = (SHORT_TEXT_ID_RULE_PATTERNS if text_ids else SHORT_RULE_PATTERNS)[rule]
     full = (TEXT_ID_RULE_PATTERNS if text_ids else RULE_PATTERNS)[rule]
     # A CASE keeps the rare path conditional: its subexpressions are evaluated only for
@@ -96,7 +101,7 @@ def _typed_columns(rule: str, line: Column, strip: bool, id_type: str = "bigint"
     text_ids = id_type == "string" and rule != "whole"
     movie_id = (f1 if text_ids else f1.try_cast("bigint")).alias("movie_id")
     if rule == "whole":
-        return [movie_id, f2.try_cast("bigint").alias("user_id"), f3.try_cast("bigint").try_cast("int").alias("rating")]
+        return [movie_id, f2.try_cast("bigint").alias("user_id"), f3.try_cast("bigint").alias("rating")]
     if rule == "dated":
         return [
             movie_id,

@@ -57,7 +57,7 @@ def parse_titles(
         text = strip_outer(text)
     parts = split_fields(text, 3)
     f1, f2, f3 = field(parts, 1), field(parts, 2), field(parts, 3)
-    shape = r"(?s)^-?[0-9]+,[^,]*,.*$" if require_title else r"(?s)^-?[0-9]+(,.*)?$"
+    shape = r"(?s)^-?[0-9]+,[^,]*,.*\z" if require_title else r"(?s)^-?[0-9]+(,.*)?\z"
     ok = F.coalesce(text.rlike(shape) & (~f1.rlike("[0-9]{19}") | f1.try_cast("bigint").isNotNull()), F.lit(False))
     year = f2 if missing_year is None else F.when(f2 == F.lit(missing_year), F.lit(None).cast("string")).otherwise(f2)
     title = F.coalesce(f3, F.lit(""))
@@ -85,6 +85,6 @@ def title_line_problems(lines: DataFrame, *, encoding: str = "latin-1", line_col
     reason = (
         F.when(~is_int_text(f1), F.lit("bad_id"))
         .when(F.size(parts) < 3, F.lit("no_title"))
-        .when(f3.rlike(r"^[, \t\n\x0B\f\r]*$"), F.lit("empty_title"))
+        .when(f3.rlike(r"^[, \t\n\x0B\f\r]*\z"), F.lit("empty_title"))
     )
     return lines.withColumn("text", text).withColumn("reason", reason)

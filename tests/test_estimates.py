@@ -50,7 +50,7 @@ def test_heavy_hitters_guarantee(spark):
     rows += [(rng.randrange(100, 5000),) for _ in range(100_000 - len(rows))]
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "movie_id bigint").repartition(7)
-    got = {r.movie_id: r.est_count for r in heavy_hitters(df, "movie_id", k=200).collect()}
+    got = {r.movie_id: r.est_count for r in heavy_hitters(df, "movie_id", max_items=4000).collect()}
     exact = {r.movie_id: r["count"] for r in df.groupBy("movie_id").count().collect()}
     n = len(rows)
     for m, c in exact.items():
@@ -59,7 +59,7 @@ def test_heavy_hitters_guarantee(spark):
         if c < 0.009 * n:
             assert m not in got
     for m, e in got.items():
-        assert abs(e - exact[m]) <= 0.001 * n * 5  # k=200 gives N/201 at most
+        assert abs(e - exact[m]) <= 0.001 * n
 
 
 def test_prediction_uses_effects_and_split(spark, workdir):
