@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehop.llm.id_filter import semi_join_filtered
 from ratehop.llm.text_arrays import shingle_sets, slices
 from ratehop.operators.components import connected_components
 from ratehop.session import scratch_dir
@@ -90,15 +91,14 @@ def linked_groups(
     percent = round(100 * similarity)
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
+        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    def text_of(end: str) -> DataFrame:
-        return texts.select(F.col("id").alias(end), F.col("text").alias(f"t{end}"))
-
     in_bands = items.select("id", "size", F.explode("bands").alias("band"))
     crowded = in_bands.groupBy("band").agg(F.count("*").alias("met")).where("met > 1")
     met = stored(in_bands.join(crowded, "band"), "met")
+    # Only texts that met another one are compared, so only they are shuffled from here on.
+    texts = stored(semi_join_filtered(texts, met.select("id").distinct()), "texts")
     known = met.groupBy("id").agg(F.sum("met").alias("known"))
     hubs = met.join(known, "id").groupBy("band").agg(F.max(F.struct("known", F.expr("-id AS id"), "size")).alias("hub"))
     hubs = stored(hubs.select("band", F.expr("-hub.id AS hub"), F.col("hub.size").alias("hub_size")), "hubs")
@@ -106,6 +106,10 @@ def linked_groups(
 
     fits = F.least("size", "hub_size") >= similarity * F.greatest("size", "hub_size")
     pairs = spokes.where((F.col("id") != F.col("hub")) & fits).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+
+    def text_of(end: str) -> DataFrame:
+        return texts.select(F.col("id").alias(end), F.col("text").alias(f"t{end}"))
+
     both = plausible(pairs).join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "ta", "tb")
     links = stored(both.mapInArrow(_similar_pairs(percent), LINK), "links")
 

@@ -1,0 +1,33 @@
+"""Semi-joins that drop most of a wide table before it is shuffled.
+
+The wanted ids are hashed into a bitmap of fixed size, which every task checks first; only
+rows that pass it are shuffled to the exact semi-join. With more ids than the bitmap can
+tell apart, more rows pass, and the result stays the same.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BITMAP_BITS = 26
+
+
+def semi_join_filtered(rows: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """Rows whose ``key`` (bigint) is in ``ids``; null keys match nothing."""
+    cell = F.xxhash64(key).bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
+    bit = F.expr("shiftleft(1L, cast(cell & 63 AS int))")
+    words = ids.select(cell.alias("cell")).groupBy(F.expr("cell >> 6").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    found = words.toPandas()  # at most 2 ** (BITMAP_BITS - 6) rows
+    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
+    bitmap[found["word"]] = found["bits"]
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def may_be_in(cells: pd.Series) -> pd.Series:
+        at = cells.to_numpy()
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return rows.where(may_be_in(cell)).join(ids.select(key), key, "left_semi")
