@@ -54,9 +54,15 @@ def compress(ids: np.ndarray, last: np.ndarray, n_ids: int, min_count: int = MIN
     while len(symbols) > 1:
         codes = symbols[:-1] << 32 | symbols[1:]
         codes[last[:-1]] = -1
-        values, place, counts = np.unique(codes, return_inverse=True, return_counts=True)
-        frequent = (counts >= min_count) & (values >= 0)
-        hit = frequent[place]
+        ordered = np.sort(codes)
+        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        often = np.diff(np.append(first, len(ordered))) >= min_count
+        frequent = ordered[first[often]]
+        frequent = frequent[frequent >= 0]
+        if not len(frequent):
+            break
+        place = np.minimum(np.searchsorted(frequent, codes), len(frequent) - 1)
+        hit = frequent[place] == codes
         run_start = np.maximum.accumulate(np.where(hit & ~np.concatenate([[False], hit[:-1]]), np.arange(len(hit)), -1))
         taken = np.flatnonzero(hit & ((np.arange(len(hit)) - run_start) % 2 == 0))
         if len(taken) < MIN_SAVING * len(symbols):
@@ -64,8 +70,8 @@ def compress(ids: np.ndarray, last: np.ndarray, n_ids: int, min_count: int = MIN
         used, rule = np.unique(place[taken], return_inverse=True)
         symbols[taken] = len(sizes) + rule
         last[taken] = last[taken + 1]
-        pairs.append(values[used])
-        sizes = np.concatenate([sizes, sizes[values[used] >> 32] + sizes[values[used] & 0xFFFFFFFF]])
+        pairs.append(frequent[used])
+        sizes = np.concatenate([sizes, sizes[frequent[used] >> 32] + sizes[frequent[used] & 0xFFFFFFFF]])
         stays = np.ones(len(symbols), bool)
         stays[taken + 1] = False
         symbols, kept, last = symbols[stays], kept[stays], last[stays]

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from ratehop.llm.text_arrays import split_words, word_hashes
 
-MAX_WORDS = 1 << 20
+MAX_WORDS = 1 << 21
 TOKENIZER = "word_bpe_49k.json"
 
 
