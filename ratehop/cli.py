@@ -1,14 +1,16 @@
 """Command line: load delivered text files into line tables, run jobs, run streams.
 
     python -m ratehop ingest TABLES_DIR --ratings R.txt... --titles T.csv... --follows G.csv...
-    python -m ratehop run JOB TABLES_DIR [--output PATH]
+    python -m ratehop run JOB TABLES_DIR [--output PATH [--single-file] | --preview N]
     python -m ratehop stream {review_counts,movie_year_averages,rating_quarantine,late_rating_report} LANDING STATE [--continuous]
     python -m ratehop list
 
 Jobs that have a text layout (``movie_review_counts``, ``movie_year_averages``,
 ``titled_averages``, ``ranked_titles_report``, ``shortest_distances``, report lines of
 the rankings and histograms) write it to ``--output``; every other job writes a Parquet
-table there, or prints its first rows. Output folders must not exist yet.
+table there. Report lines are written in order as part files, or as one file with
+``--single-file``. Without ``--output`` the first ``--preview`` rows are printed. Output folders must
+not exist yet.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ import argparse
 import functools
 import sys
 
-from ratehop.plans import catalogue, deliveries, estimates, graph, insights, rankings, ratings
+from pyspark.sql import functions as F
+
+from ratehop.plans import catalogue, deliveries, estimates, graph, insights, network, rankings, ratings
 from ratehop.session import build_session
 
 JOBS = {
@@ -71,12 +75,18 @@ JOBS = {
     "most_followed_accounts": insights.most_followed_accounts,
     "user_activity": insights.user_activity,
     "mutual_follows": insights.mutual_follows,
+    "movie_year_trend": insights.movie_year_trend,
+    "latest_ratings": insights.latest_ratings,
+    "ranked_titles_text_ids": rankings.ranked_titles_text_ids,
+    "account_groups": network.account_groups,
+    "follower_reach_by_source": network.follower_reach_by_source,
 }
 
-# Jobs whose result is printed as report lines; with --output the lines go to one ordered text file.
+# Jobs whose result is printed or written as report lines.
 REPORT_LINES = {
     "ranked_titles": rankings.ranked_title_lines,
     "ranked_titles_sql": rankings.ranked_title_lines,
+    "ranked_titles_text_ids": rankings.ranked_title_lines,
     "first_title_averages": rankings.first_title_lines,
     "distance_histogram": graph.histogram_lines,
     "reachable_histogram": graph.histogram_lines,
@@ -95,13 +105,12 @@ WRITES_OWN_OUTPUT = {
     "shortest_distances_resumable",
     "rating_line_quarantine",
     "title_line_quarantine",
+    "latest_ratings",
 }
 
 
 def ingest(spark, tables_dir: str, ratings_paths, titles_paths, follows_paths) -> None:
     """Load delivered text files into the three line tables under ``tables_dir``."""
-    from pyspark.sql import functions as F
-
     from ratehop.sources.tables import read_text_lines
 
     base = tables_dir.rstrip("/")
@@ -115,7 +124,16 @@ def ingest(spark, tables_dir: str, ratings_paths, titles_paths, follows_paths) -
         follows.where(F.col("line").isNotNull()).write.parquet(f"{base}/follow_lines.parquet")
 
 
-def run_stream(spark, kind: str, landing: str, state: str, continuous: bool) -> None:
+def show(result, preview: int) -> None:
+    """Print the first rows, and say so when there are more."""
+    rows = result.take(preview + 1)
+    spark, schema = result.sparkSession, result.schema
+    spark.createDataFrame(rows[:preview], schema).show(preview, truncate=False)
+    if len(rows) > preview:
+        print(f"first {preview} rows; --preview N shows more, --output PATH writes all of them")
+
+
+def run_stream(spark, kind: str, landing: str, state: str, continuous: bool, preview: int) -> None:
     from ratehop.streaming import ratings as stream
 
     runners = {
@@ -129,7 +147,7 @@ def run_stream(spark, kind: str, landing: str, state: str, continuous: bool) ->
     if continuous:
         query.awaitTermination()
     else:
-        result(spark, state).show(20, truncate=False)
+        show(result(spark, state), preview)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -145,12 +163,15 @@ def main(argv: list[str] | None = None) -> int:
     p_run.add_argument("job", choices=sorted(JOBS))
     p_run.add_argument("tables_dir")
     p_run.add_argument("--output", default=None)
+    p_run.add_argument("--single-file", action="store_true", help="write report lines as one sorted file (one task)")
+    p_run.add_argument("--preview", type=int, default=20, metavar="N", help="rows to print without --output")
     p_run.add_argument("--strict", action="store_true", help="stop on the first rating line that breaks the rule")
     p_stream = sub.add_parser("stream", help="run a streaming job over a landing folder")
     p_stream.add_argument("kind", choices=["review_counts", "movie_year_averages", "rating_quarantine", "late_rating_report"])
     p_stream.add_argument("landing")
     p_stream.add_argument("state")
     p_stream.add_argument("--continuous", action="store_true")
+    p_stream.add_argument("--preview", type=int, default=20, metavar="N", help="rows of the stored result to print")
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -170,20 +191,24 @@ def main(argv: list[str] | None = None) -> int:
             job = functools.partial(job, strict=True)
         if args.job in REPORT_LINES:
             lines = REPORT_LINES[args.job](job(spark, args.tables_dir))
-            if args.output:
-                lines.coalesce(1).write.text(args.output)
+            if args.output and args.single_file:
+                # Numbered along the sort, so that the one writing task can put them in order.
+                numbered = lines.withColumn("at", F.monotonically_increasing_id())
+                numbered.repartition(1).sortWithinPartitions("at").select("line").write.text(args.output)
+            elif args.output:
+                lines.write.text(args.output)
             else:
-                lines.show(20, truncate=False)
+                show(lines, args.preview)
         elif args.job in WRITES_OWN_OUTPUT:
             df = job(spark, args.tables_dir, args.output)
             if not args.output:
-                df.show(20, truncate=False)
+                show(df, args.preview)
         elif args.output:
             job(spark, args.tables_dir).write.parquet(args.output)
         else:
-            job(spark, args.tables_dir).show(20, truncate=False)
+            show(job(spark, args.tables_dir), args.preview)
     else:
-        run_stream(spark, args.kind, args.landing, args.state, args.continuous)
+        run_stream(spark, args.kind, args.landing, args.state, args.continuous, args.preview)
     return 0
 
 

@@ -21,13 +21,14 @@ def ratings(
     keep: Sequence[str] = (),
     strip: bool = False,
     strict: bool = False,
+    id_type: str = "bigint",
 ) -> DataFrame:
     """Ratings parsed under ``rule``; ``strict`` stops the job on the first bad line."""
     columns = ["line", *keep]
     if strict and "file_name" not in columns:
         columns.append("file_name")
     lines = read_rating_lines(spark, tables_dir, columns)
-    return parse_ratings(lines, rule, strip=strip, on_error="fail" if strict else "drop", keep=keep)
+    return parse_ratings(lines, rule, strip=strip, on_error="fail" if strict else "drop", keep=keep, id_type=id_type)
 
 
 def titles(
@@ -40,6 +41,7 @@ def titles(
     strip_leading_commas: bool = False,
     missing_year: str | None = "NULL",
     keep: Sequence[str] = (),
+    id_type: str = "bigint",
 ) -> DataFrame:
     lines = read_title_lines(spark, tables_dir, ["line", *keep])
     return parse_titles(
@@ -50,6 +52,7 @@ def titles(
         strip_leading_commas=strip_leading_commas,
         missing_year=missing_year,
         keep=keep,
+        id_type=id_type,
     )
 
 

@@ -9,7 +9,9 @@ from ratehop.operators import graph as g
 from ratehop.operators.aggregate import first_per_key
 from ratehop.operators.ranking import top_k
 from ratehop.plans import inputs
+from ratehop.plans.ratings import DATE_PATTERN
 from ratehop.plans.sql_fragments import edge_fields, parsed_titles, rating_fields, sql_rule
+from ratehop.session import scratch_dir
 
 STARS = (1, 2, 3, 4, 5)
 
@@ -149,3 +151,75 @@ SELECT a.src AS account, COUNT(*) AS follows, COUNT(b.src) AS mutual, COUNT(b.sr
 FROM d a LEFT JOIN d b ON a.src = b.dst AND a.dst = b.src
 GROUP BY a.src
 """
+
+
+MIN_YEAR_RATINGS = 20
+
+
+def movie_year_trend(spark: SparkSession, tables_dir: str, min_ratings: int = MIN_YEAR_RATINGS) -> DataFrame:
+    """Per movie, how its mean rating changed between its first and last year with enough ratings.
+
+    Years are those of the rating dates; a year counts from ``min_ratings`` valid (dated-rule) lines,
+    and a movie needs two such years. Years between them have no influence.
+    """
+    rated = inputs.ratings(spark, tables_dir, "dated").where(F.col("rating_year").rlike(r"^[0-9]{4}\z"))
+    years = (
+        rated.where("rating_year <> '0000'")
+        .groupBy("movie_id", F.col("rating_year").cast("int").alias("year"))
+        .agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
+        .where(F.col("n") >= min_ratings)
+    )
+    ends = years.groupBy("movie_id").agg(
+        F.min(F.struct("year", "n", "mean")).alias("first"), F.max(F.struct("year", "n", "mean")).alias("last")
+    )
+    return ends.where("first.year < last.year").select(
+        "movie_id",
+        F.col("first.year").alias("first_year"),
+        F.col("last.year").alias("last_year"),
+        F.col("first.n").alias("first_ratings"),
+        F.col("last.n").alias("last_ratings"),
+        F.col("first.mean").alias("first_avg"),
+        F.col("last.mean").alias("last_avg"),
+        (F.col("last.mean") - F.col("first.mean")).alias("change"),
+    )
+
+
+MOVIE_YEAR_TREND_SQL = f"""
+WITH {rating_fields()},
+y AS (SELECT CAST(p[1] AS BIGINT) AS movie_id, CAST(p[4][1:4] AS INTEGER) AS year, COUNT(*) AS n, AVG(CAST(p[3] AS DOUBLE)) AS mean
+      FROM rf WHERE {sql_rule("dated")} AND regexp_full_match(p[4][1:4], '[0-9]{{4}}') AND p[4][1:4] <> '0000'
+      GROUP BY ALL HAVING COUNT(*) >= {MIN_YEAR_RATINGS})
+SELECT a.movie_id, a.year AS first_year, b.year AS last_year, a.n AS first_ratings, b.n AS last_ratings,
+       a.mean AS first_avg, b.mean AS last_avg, b.mean - a.mean AS change
+FROM y a JOIN y b USING (movie_id)
+WHERE a.year < b.year
+QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY a.year, b.year DESC) = 1
+"""
+
+
+def latest_ratings(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Each user's latest rating of each movie, stored as a Parquet table that other jobs can read.
+
+    Lines need four fields, integer ids, a decimal rating and a real date ``YYYY-MM-DD``. The
+    latest date wins, and of several ratings on it the highest, so lines delivered again change
+    nothing. The table goes to the new folder ``output_path``, by default below the checkpoint root.
+    """
+    rated = inputs.ratings(spark, tables_dir, "dated")
+    day = F.try_to_date("rated_on", "yyyy-MM-dd")
+    rated = rated.where(F.col("rated_on").rlike(DATE_PATTERN)).select("movie_id", "user_id", "rating", day.alias("rated_on"))
+    # The highest rating of a day is a plain maximum; only one row per day competes for the latest.
+    days = rated.where("rated_on IS NOT NULL").groupBy("movie_id", "user_id", "rated_on").agg(F.max("rating").alias("rating"))
+    latest = days.groupBy("movie_id", "user_id").agg(F.max(F.struct("rated_on", "rating")).alias("latest"))
+    path = output_path or scratch_dir(spark, "latest-ratings")
+    latest.select("movie_id", "user_id", "latest.rating", "latest.rated_on").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+LATEST_RATINGS_SQL = f"""
+WITH {rating_fields()},
+d AS (SELECT CAST(p[1] AS BIGINT) AS movie_id, CAST(p[2] AS BIGINT) AS user_id, CAST(p[3] AS DOUBLE) AS rating,
+             TRY_CAST(p[4] AS DATE) AS rated_on
+      FROM rf WHERE {sql_rule("dated")} AND regexp_full_match(p[4], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'))
+SELECT movie_id, user_id, rating, rated_on FROM d WHERE rated_on IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY movie_id, user_id ORDER BY rated_on DESC, rating DESC) = 1
+"""

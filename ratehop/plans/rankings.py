@@ -16,7 +16,7 @@ from ratehop.operators.aggregate import first_per_key, mean_by_key, rating_stats
 from ratehop.operators.joins import anti_join, cogroup, salted_join, semi_join
 from ratehop.operators.ranking import best_first, top_k
 from ratehop.plans import inputs
-from ratehop.plans.sql_fragments import parsed_titles, rating_fields, sql_int, sql_rule, title_fields
+from ratehop.plans.sql_fragments import parsed_titles, rating_fields, sql_int, sql_num, sql_rule, title_fields
 from ratehop.sources.sinks import write_key_value_text, write_single_text_file
 
 RANKED_COLUMNS = ["movie_id", "avg_rating", "release_year", "title"]
@@ -104,6 +104,25 @@ LIMIT 100
 """
 
 
+def ranked_titles_text_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship ranking with movie ids matched as text: ``0017`` and ``17`` are different movies."""
+    means = mean_by_key(inputs.ratings(spark, tables_dir, "loose", id_type="string"))
+    titles = inputs.labelled_titles(spark, tables_dir, id_type="string")
+    rows = means.join(titles, "movie_id").select(*RANKED_COLUMNS)
+    return rows.orderBy(F.desc("avg_rating"), "movie_id")
+
+
+RANKED_TITLES_TEXT_IDS_SQL = f"""
+WITH {rating_fields()},
+{title_fields("utf-8")},
+means AS (SELECT p[1] AS movie_id, AVG(CAST(trim(p[3]) AS DOUBLE)) AS avg_rating
+          FROM rf WHERE len(p) >= 3 AND {sql_num("trim(p[3])")} GROUP BY 1)
+SELECT m.movie_id, m.avg_rating, CASE WHEN f2 = 'NULL' THEN 'Unknown' ELSE f2 END AS release_year, COALESCE(f3, '') AS title
+FROM means m JOIN tf ON tf.f1 = m.movie_id AND n >= 2
+ORDER BY m.avg_rating DESC, m.movie_id
+"""
+
+
 def ranked_titles_report(
     spark: SparkSession, tables_dir: str, output_path: str | None = None, *, strict: bool = False
 ) -> DataFrame:

@@ -48,12 +48,13 @@ def write_single_text_file(
 ) -> None:
     """Write a report as one text file whose lines follow ``order_by``.
 
-    The sort is a distributed range sort; ``coalesce(1)`` then concatenates the sorted
-    partitions in order into a single writer, so only the final write is serial. Meant
-    for report-sized results.
+    All rows go to one task, which sorts and writes them, so this is for results of report
+    size. Sorting inside the single partition keeps the order whatever order its input
+    arrives in.
     """
-    ordered = df.orderBy(*order_by) if order_by else df
-    ordered.select(_as_col(line).alias("value")).coalesce(1).write.mode(mode).text(path)
+    single = df.repartition(1)
+    ordered = single.sortWithinPartitions(*order_by) if order_by else single
+    ordered.select(_as_col(line).alias("value")).write.mode(mode).text(path)
 
 
 def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:

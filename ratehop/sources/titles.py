@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehop.functions.text import decode_bytes, field, is_int_text, split_fields, strip_outer
-from ratehop.sources.ratings import fail_unless
+from ratehop.sources.ratings import ID_TYPES, fail_unless
 
 MISSING_YEAR_TEXT = "NULL"
 
@@ -38,10 +38,12 @@ def parse_titles(
     keep: Sequence[str] = ("file_name", "line_no"),
     line_col: str = "line",
     on_error: str = "drop",
+    id_type: str = "bigint",
 ) -> DataFrame:
     """Typed titles ``movie_id BIGINT, release_year STRING, title STRING`` plus ``keep`` columns.
 
-    * Lines whose first field is not an integer are dropped.
+    * Lines whose first field is not an integer are dropped. With ``id_type='string'`` the id is
+      any text, kept as written, and only lines without a comma are dropped.
     * ``require_title``: also drop lines with fewer than three fields; otherwise their
       title is the empty string.
     * ``strip_leading_commas``: remove commas at the start of the title (``,,Odd`` → ``Odd``).
@@ -52,6 +54,8 @@ def parse_titles(
     """
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
+    if id_type not in ID_TYPES:
+        raise ValueError(f"id_type must be one of {ID_TYPES}")
     text = decode_bytes(F.col(line_col), encoding)
     if strip:
         text = strip_outer(text)
@@ -59,6 +63,8 @@ def parse_titles(
     f1, f2, f3 = field(parts, 1), field(parts, 2), field(parts, 3)
     shape = r"(?s)^-?[0-9]+,[^,]*,.*\z" if require_title else r"(?s)^-?[0-9]+(,.*)?\z"
     ok = F.coalesce(text.rlike(shape) & (~f1.rlike("[0-9]{19}") | f1.try_cast("bigint").isNotNull()), F.lit(False))
+    if id_type == "string":
+        ok = F.coalesce(F.size(parts) >= (3 if require_title else 2), F.lit(False))
     year = f2 if missing_year is None else F.when(f2 == F.lit(missing_year), F.lit(None).cast("string")).otherwise(f2)
     title = F.coalesce(f3, F.lit(""))
     if strip_leading_commas:
@@ -69,7 +75,7 @@ def parse_titles(
     else:
         valid = lines.where(ok)
     return valid.select(
-        f1.try_cast("bigint").alias("movie_id"),
+        (f1 if id_type == "string" else f1.try_cast("bigint")).alias("movie_id"),
         year.alias("release_year"),
         title.alias("title"),
         *keep,
