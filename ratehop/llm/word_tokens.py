@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -43,17 +44,28 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes of the words, ascending
+        self.entry = np.zeros(0, np.int64)  # and the place of their ids in ``at``
         self.ids = np.zeros(0, np.uint32)
         self.at = np.zeros(1, np.int64)
 
-    def learn(self, hashes: list[int], words: list[str]) -> None:
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.known.update(zip(hashes, range(len(self.at) - 1, len(self.at) - 1 + len(words))))
+        known = np.concatenate([self.known, hashes])
+        entry = np.concatenate([self.entry, np.arange(len(self.at) - 1, len(self.at) - 1 + len(words))])
+        order = np.argsort(known, kind="stable")  # two sorted runs, which it merges
+        self.known, self.entry = known[order], entry[order]
         ends = self.at[-1] + np.cumsum([len(x) for x in found])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
         self.at = np.concatenate([self.at, ends.astype(np.int64)])
 
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ascending hashes are or would be in ``known``, and which are there."""
+        place = np.searchsorted(self.known, hashes)
+        if not len(self.known):
+            return place, np.zeros(len(hashes), bool)
+        return place, self.known[np.minimum(place, len(self.known) - 1)] == hashes
+
     def encode(self, texts: pa.Array) -> Encoded:
         words = split_words(texts, lower=True)
         # A full stop or comma after an ASCII letter is always a token of its own.
@@ -71,13 +83,13 @@ class WordEncoder:
         different, example, place = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(different) > MAX_WORDS:
             self.forget()
-        keys = different.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
-            raw = words.data.tobytes()
+        at, known = self.places(different)
+        if not known.all():
+            new, raw = np.flatnonzero(~known), words.data.tobytes()
             spans = zip(start[example[new]].tolist(), end[example[new]].tolist())
-            self.learn([keys[i] for i in new], [raw[a:b].decode(errors="replace") for a, b in spans])
-        entry = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[place]
+            self.learn(different[new], [raw[a:b].decode(errors="replace") for a, b in spans])
+            at, _ = self.places(different)
+        entry = self.entry[at][place]
         size = self.at[entry + 1] - self.at[entry]
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.at[entry] - ends[:-1], size) + np.arange(ends[-1])]
