@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ratehop.llm.documents import ids_and_texts
 from ratehop.llm.text_arrays import mix, slices
 from ratehop.llm.word_tokens import tokenizer_path, word_encoder
-from ratehop.session import table_path
+from ratehop.session import scratch_dir, table_path
 
 WINDOW = 2048
 END_ID = 1
@@ -148,7 +148,10 @@ def pack_documents(
     every executor can read.
     """
     docs = ids_and_texts(docs)
-    encoded = docs.mapInArrow(_encoded(tokenizer, end_id), ENCODED)
+    # Stored first: a range partitioning reads its input twice, once to find the ranges.
+    path = scratch_dir(docs.sparkSession, "encoded-documents")
+    docs.mapInArrow(_encoded(tokenizer, end_id), ENCODED).write.parquet(path)
+    encoded = docs.sparkSession.read.parquet(path)
     laid_out = encoded.repartitionByRange("signature", "doc_id").sortWithinPartitions("signature", "doc_id")
     return laid_out.mapInArrow(_packed(window, shard_tokens), PIECE)
 
