@@ -103,3 +103,20 @@ def test_estimates_on_sample_tables(spark, sample_tables):
         if c < 0.009 * total:
             assert m not in heavy
     assert all(abs(heavy[m] - counts[m]) <= 0.001 * total for m in heavy)
+
+
+def test_prediction_law_on_sample_tables(spark, sample_tables):
+    """No worse than 1.02 times the error of each movie's training mean."""
+    predicted = estimates.predict_ratings(spark, sample_tables).cache()
+    from ratehop.plans import inputs
+
+    older = inputs.ratings(spark, sample_tables, "whole", keep=("file_time",)).where("file_time < TIMESTAMP_NTZ '2019-01-01 00:00:00'")
+    means = older.groupBy("movie_id").agg(F.avg("rating").alias("mean"))
+    known = predicted.join(means, "movie_id")
+    assert rmse(known, "rating", "predicted") <= 1.02 * rmse(known, "rating", "mean")
+
+
+def test_prediction_from_a_single_year(spark, workdir):
+    lines = [(f"{m},{u},{1 + (m + u) % 5},{y}-05-01", f"ratings/{y}.txt", dt.datetime(y, 6, 1)) for y in (2018, 2019) for m in range(4) for u in range(5)]
+    rows = estimates.predict_ratings(spark, write_tables(spark, workdir, lines)).collect()
+    assert len(rows) == 20 and all(1 <= r.predicted <= 5 for r in rows)

@@ -103,6 +103,16 @@ def test_resume_after_stop(spark, workdir):
     assert resumed == once == [(i, i - 1) for i in range(1, 7)]
 
 
+def test_rounds_and_their_states_have_numbered_folders(spark, workdir):
+    search = g.HopSearch(spark, edge_frame(spark, [(1, 2), (2, 3), (3, 4)]), [1], max_hops=5, state_dir=f"{workdir}/search")
+    states = g.store_round_states(search, 5, f"{workdir}/states")
+    assert [search.round_folder(r).split("/")[-2] for r in range(4)] == ["0", "1", "2", "3"]
+    for r in range(6):
+        stored = {x.vertex: x.distance for x in spark.read.parquet(f"{workdir}/states/round={r}").collect()}
+        assert stored == {v: v - 1 for v in range(1, min(r, 3) + 2)}
+    assert states.columns == ["round", "vertex", "distance"] and states.count() == 1 + 2 + 3 + 4 + 4 + 4
+
+
 def test_round_states_law(spark, workdir):
     tables = write_tables(spark, workdir, [], [], ["2,1", "3,2", "4,3", "3,1", "9,8"])
     states = [tuple(r) for r in jobs.round_states(spark, tables).collect()]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ratehop.functions.text import decode_utf8
 from ratehop.plans import catalogue, graph, rankings, ratings
 from ratehop.sources.ratings import RULES, parse_ratings, rule_check
 from ratehop.sources.tables import RATING_LINES_SCHEMA
@@ -25,6 +26,12 @@ RULE_CASES = [
     ("0017,1,4,2001-02-03", (True, True, True, True)),
     ("MovieID,CustomerID,Rating,Date", (False, False, False, False)),
     ("", (False, False, False, False)),
+    # a line terminator is part of the line, and no number is infinite
+    ("7,1,4\r", (False, False, False, False)),
+    ("7,1,4\u0085", (False, False, False, False)),
+    ("7,1,4,2001-02-03\n", (True, True, True, True)),
+    (f"7,1,{'9' * 400},2001-02-03", (False, False, False, False)),
+    (f"7,1,{'0' * 400}4,2001-02-03", (True, True, True, True)),
     ("   ", (False, False, False, False)),
     ("7,1,NaN,2001-02-03", (False, False, False, False)),
     ("7,1,nan,2001-02-03", (False, False, False, False)),
@@ -139,7 +146,7 @@ def test_edges_orientation_and_padding(spark, workdir):
     assert rows == [(1, 2), (1, 3), (4, 4)]
 
 
-@pytest.mark.parametrize("bad", ["1,2,3", "1;2", "a,b", "-1,2", "", "1,"])
+@pytest.mark.parametrize("bad", ["1,2,3", "1;2", "a,b", "-1,2", "", "1,", "3,1\u0085"])
 def test_malformed_edge_fails(spark, workdir, bad):
     tables = write_tables(spark, workdir, [], [], ["2,1", bad])
     with pytest.raises(PySparkException, match="malformed edge line"):
@@ -160,3 +167,20 @@ def test_strict_titles(spark):
     assert parse_titles(df).count() == 2
     with pytest.raises(PySparkException, match="malformed catalogue line"):
         parse_titles(df, require_title=True, on_error="fail").count()
+
+
+@pytest.mark.parametrize("data, text", [
+    (b"caf\xe9", "caf\ufffd"),
+    (b"\xe9\xbb", "\ufffd\ufffd"),
+    (b"\xe9\xbb\xa0 \xf0\x9f\x98 \xc3\xa9", "\u9ee0 \ufffd\ufffd\ufffd \u00e9"),
+    (b"\xed\xa0\x80", "\ufffd\ufffd\ufffd"),
+    (b"a" * 5000 + b"\xff" + "\u00e9".encode() * 3000, "a" * 5000 + "\ufffd" + "\u00e9" * 3000),
+])
+def test_each_stray_byte_becomes_one_replacement(spark, data, text):
+    frame = spark.createDataFrame([(bytearray(data),)], "line binary")
+    assert frame.select(decode_utf8("line")).first()[0] == text
+
+
+def test_mean_of_ratings_beyond_32_bits(spark, workdir):
+    tables = write_tables(spark, workdir, ["7,1,5000000000", "7,2,1000000000"], ["7,2001,Big"])
+    assert rankings.titled_averages(spark, tables).first().avg_rating == 3e9

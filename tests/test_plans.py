@@ -79,3 +79,32 @@ def test_large_frontier_reads_bucketed_edges_in_place(spark, workdir):
         assert sum("Exchange hashpartitioning(src" in line for line in plan.splitlines()) == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def scans(plan: str) -> int:
+    """File scans in a formatted plan (each is named in the tree and in its details)."""
+    return plan.count("\n(") and sum(line.startswith("(") and "Scan parquet" in line for line in plan.splitlines())
+
+
+def test_edge_summaries_scan_the_lines_once(spark, sample_tables):
+    assert scans(plan_of(graph.vertex_set(spark, sample_tables))) == 1
+    report = plan_of(graph.edge_quality_report(spark, sample_tables))
+    assert "follow_lines" not in report  # both summaries read the stored pairs
+
+
+def test_incremental_merge_reads_only_new_deliveries(spark, sample_tables, workdir):
+    from ratehop.sources.tables import read_rating_lines
+    from ratehop.streaming.incremental import CountStore
+
+    lines = read_rating_lines(spark, sample_tables, ["line", "file_name", "file_time"])
+    files = lines.where("file_time >= TIMESTAMP_NTZ '2019-06-01 00:00:00'").select("file_name", "file_time").distinct()
+    plan = plan_of(CountStore(spark, workdir).new_lines(lines, files))
+    assert "GreaterThanOrEqual(file_time,2019-0" in plan and "LessThanOrEqual(file_time,2" in plan
+
+
+def test_long_texts_are_not_broadcast(spark):
+    from ratehop.operators.sizing import broadcast_limit_bytes, fits_broadcast
+
+    long = spark.range(100).selectExpr("id", f"repeat('x', {broadcast_limit_bytes(spark) // 50}) AS title")
+    assert not fits_broadcast(long)
+    assert fits_broadcast(long.selectExpr("id", "left(title, 10) AS title"))
