@@ -25,6 +25,8 @@ def build_session(app_name: str = "ratehop", master: str | None = None, **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Sketches of many keys otherwise fall back to sorting the input after 128 keys a task.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "20000",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
