@@ -70,6 +70,7 @@ JOBS = {
     "approx_rating_median": estimates.approx_rating_median,
     "approx_heavy_movies": estimates.approx_heavy_movies,
     "predict_ratings": estimates.predict_ratings,
+    "recommend_movies": estimates.recommend_movies,
     "rating_star_distribution": insights.rating_star_distribution,
     "yearly_top_titles": insights.yearly_top_titles,
     "most_followed_accounts": insights.most_followed_accounts,
@@ -79,6 +80,7 @@ JOBS = {
     "latest_ratings": insights.latest_ratings,
     "ranked_titles_text_ids": rankings.ranked_titles_text_ids,
     "account_groups": network.account_groups,
+    "account_influence": network.account_influence,
     "follower_reach_by_source": network.follower_reach_by_source,
 }
 

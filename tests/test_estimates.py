@@ -120,3 +120,18 @@ def test_prediction_from_a_single_year(spark, workdir):
     lines = [(f"{m},{u},{1 + (m + u) % 5},{y}-05-01", f"ratings/{y}.txt", dt.datetime(y, 6, 1)) for y in (2018, 2019) for m in range(4) for u in range(5)]
     rows = estimates.predict_ratings(spark, write_tables(spark, workdir, lines)).collect()
     assert len(rows) == 20 and all(1 <= r.predicted <= 5 for r in rows)
+
+
+def test_recommendations_on_sample_tables(spark, sample_tables):
+    lists = estimates.recommend_movies(spark, sample_tables).cache()
+    split = F.col("file_time") < F.expr("TIMESTAMP_NTZ '2019-01-01 00:00:00'")
+    rows = estimates.typed_ratings(spark, sample_tables)
+    older, later = rows.where(split), rows.where(~split)
+    assert lists.join(older, ["user_id", "movie_id"], "left_semi").count() == 0
+    ranks = lists.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "movie_id", "predicted"))).alias("own"))
+    for row in ranks.collect():
+        assert [x.rank for x in row.own] == list(range(1, 11))
+        assert len({x.movie_id for x in row.own}) == 10
+        assert all(a.predicted >= b.predicted and 1 <= b.predicted <= 5 for a, b in zip(row.own, row.own[1:]))
+    liked = later.join(lists, ["user_id", "movie_id"]).agg(F.avg("rating")).first()[0]
+    assert liked is None or liked >= 0.9 * later.agg(F.avg("rating")).first()[0]
