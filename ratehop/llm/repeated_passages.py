@@ -1,7 +1,8 @@
 """Passages that repeat across documents, found by MinHash banding of their sentences.
 
 Texts are cut into sentences (at line ends and after words that end in ``.``, ``!`` or ``?``), so a
-passage is found wherever it stands in a line. Sentences of eight words or more get a MinHash
+passage is found wherever it stands in a line; runs of very short sentences are taken
+together. Sentences of eight words or more get a MinHash
 signature over their distinct five-word shingles, cut into five bands of two values: equal
 sentences always meet, and those at the similarity threshold in 98 of 100 cases. Colliding
 sentences are confirmed by the exact Jaccard similarity of their shingle sets and grouped by
@@ -35,7 +36,11 @@ SENTENCE = "doc_id bigint, word int, n_words int, begin bigint, finish bigint, s
 
 
 def sentence_starts(words: Words) -> np.ndarray:
-    """Indices of the words that open a sentence, and the number of words."""
+    """Indices of the words that open a sentence, and the number of words.
+
+    Where short sentences follow one another in a text, they are taken together up to about
+    twice ``MIN_SENTENCE_WORDS`` words; longer ones stay as they are, so they match anywhere.
+    """
     n = len(words.start)
     opens = np.zeros(n + 1, bool)
     opens[words.first] = True
@@ -43,7 +48,13 @@ def sentence_starts(words: Words) -> np.ndarray:
     opens[1:] |= np.isin(ends, np.frombuffer(b".!?", np.uint8))
     opens[np.searchsorted(words.start, np.flatnonzero(words.data == 10))] = True
     opens[n] = True
-    return np.flatnonzero(opens)
+    bounds = np.flatnonzero(opens)
+    short = np.diff(bounds) < MIN_SENTENCE_WORDS
+    follows = short & np.concatenate([[False], short[:-1]]) & ~np.isin(bounds[:-1], words.first)
+    run_start = np.maximum.accumulate(np.where(follows, 0, bounds[:-1]))
+    part = (bounds[:-1] - run_start) // (2 * MIN_SENTENCE_WORDS)
+    together = follows & (part == np.concatenate([[0], part[:-1]]))
+    return np.append(bounds[:-1][~together], n)
 
 
 def sentence_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
