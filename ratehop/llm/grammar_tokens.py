@@ -35,7 +35,7 @@ BLOCK_TOKENS = 1 << 20
 MIN_COUNT = 8
 MIN_SAVING = 0.02
 ARRAYS = {"doc_ids": "<i8", "symbol_start": "<i8", "token_start": "<i8", "left": "<u4", "right": "<u4", "length": "<u4", "symbols": "<u4"}
-BLOCK = "first_doc bigint, n_tokens bigint, n_ids int, " + ", ".join(f"{name} binary" for name in ARRAYS)
+BLOCK = "block int, first_doc bigint, n_tokens bigint, n_ids int, " + ", ".join(f"{name} binary" for name in ARRAYS)
 READ = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
@@ -93,7 +93,7 @@ def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, n_ids: int)
     return symbols.astype(np.uint32)
 
 
-def _block(doc_ids: list[int], parts: list[np.ndarray], n_ids: int) -> pa.RecordBatch:
+def _block(number: int, doc_ids: list[int], parts: list[np.ndarray], n_ids: int) -> pa.RecordBatch:
     ids = np.concatenate(parts)
     token_start = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
     last = np.zeros(len(ids), bool)
@@ -105,15 +105,16 @@ def _block(doc_ids: list[int], parts: list[np.ndarray], n_ids: int) -> pa.Record
         "symbol_start": np.searchsorted(grammar.kept, token_start),
     }
     packed = [pa.array([np.ascontiguousarray(columns[name], kind).tobytes()]) for name, kind in ARRAYS.items()]
-    head = [pa.array([doc_ids[0]], pa.int64()), pa.array([len(ids)], pa.int64()), pa.array([n_ids], pa.int32())]
-    return pa.record_batch([*head, *packed], names=["first_doc", "n_tokens", "n_ids", *ARRAYS])
+    head = {"block": pa.int32(), "first_doc": pa.int64(), "n_tokens": pa.int64(), "n_ids": pa.int32()}
+    values = [pa.array([x], kind) for x, kind in zip((number, doc_ids[0], len(ids), n_ids), head.values())]
+    return pa.record_batch([*values, *packed], names=[*head, *ARRAYS])
 
 
 def _encoded(path: str, end_id: int, block_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
         n_ids = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
-        doc_ids, parts, held = [], [], 0
+        doc_ids, parts, held, number = [], [], 0, 0
         for batch in slices(batches):
             ids, begin, _, _ = encoder.encode(batch.column("text"))
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
@@ -121,10 +122,10 @@ def _encoded(path: str, end_id: int, block_tokens: int):
                 parts.append(np.append(ids[begin[i] : begin[i + 1]], np.uint32(end_id)))
                 held += len(parts[-1])
                 if held >= block_tokens:
-                    yield _block(doc_ids, parts, n_ids)
-                    doc_ids, parts, held = [], [], 0
+                    yield _block(number, doc_ids, parts, n_ids)
+                    doc_ids, parts, held, number = [], [], 0, number + 1
         if parts:
-            yield _block(doc_ids, parts, n_ids)
+            yield _block(number, doc_ids, parts, n_ids)
 
     return run
 
@@ -134,7 +135,7 @@ def write_tokens(
 ) -> None:
     """Write the ids of ``docs`` (``doc_id``, ``text``) below the new folder ``path``.
 
-    Files, blocks and documents follow ascending ``doc_id``. Every document ends with ``end_id``; a
+    Files, their blocks (numbered in each ``shard``) and documents follow ascending ``doc_id``. Every document ends with ``end_id``; a
     null or empty text is that id alone. An empty table gives a folder without blocks.
     ``tokenizer`` is a tokenizer file that every executor can read.
     """
@@ -168,10 +169,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     shards = blocks.groupBy("shard").agg(F.min("first_doc").alias("low"), F.sum("n_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("low").rowsBetween(Window.unboundedPreceding, -1))
     shards = shards.select("shard", F.coalesce(before, F.lit(0)).alias("shard_start"))
-    in_shard = F.sum("n_tokens").over(Window.partitionBy("shard").orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1))
-    places = blocks.select("shard", "first_doc", F.coalesce(in_shard, F.lit(0)).alias("in_shard")).join(shards, "shard")
-    places = places.select("shard", "first_doc", (F.col("shard_start") + F.col("in_shard")).alias("block_start"))
-    return blocks.join(places, ["shard", "first_doc"]).mapInArrow(_decoded, READ)
+    in_shard = F.sum("n_tokens").over(Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    places = blocks.select("shard", "block", F.coalesce(in_shard, F.lit(0)).alias("in_shard")).join(shards, "shard")
+    places = places.select("shard", "block", (F.col("shard_start") + F.col("in_shard")).alias("block_start"))
+    return blocks.join(places, ["shard", "block"]).mapInArrow(_decoded, READ)
 
 
 def document_token_file(spark: SparkSession, tables_dir: str) -> DataFrame:

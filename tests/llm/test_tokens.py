@@ -55,6 +55,9 @@ def test_token_files_read_back(spark, documents, texts, plain_ids, workdir):
     for block in blocks:
         ids = np.frombuffer(block["doc_ids"], "<i8")
         assert document_tokens(block, len(ids) - 1).tolist() == [*plain_ids(texts[ids[-1] + 3]), 2]
+    same = documents(["a few words"] * 9).selectExpr("7L AS doc_id", "text")  # rows that repeat one, over several blocks
+    write_tokens(same, f"{workdir}/same", tokenizer_path(), block_tokens=8)
+    assert sorted(r.start for r in read_tokens(spark, f"{workdir}/same").collect()) == list(range(0, 36, 4))
     write_tokens(docs.limit(0), f"{workdir}/none", tokenizer_path())
     assert read_tokens(spark, f"{workdir}/none").count() == 0
 
