@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratehop.llm.documents import ids_and_texts
 from ratehop.llm.text_arrays import slices, split_words, word_hashes
