@@ -3,6 +3,7 @@ the salted expansion path, and resuming a stopped run."""
 
 from __future__ import annotations
 
+import os
 import random
 from collections import deque
 
@@ -176,3 +177,9 @@ def test_hop_distances_helper(spark, workdir):
     edges = edge_frame(spark, [(1, 2), (2, 3), (3, 4)])
     got = {r.vertex: r.distance for r in g.hop_distances(spark, edges, [1], max_hops=2, state_dir=f"{workdir}/s").collect()}
     assert got == {1: 0, 2: 1, 3: 2}
+
+
+def test_deep_chains_merge_their_visited_rounds(spark, workdir):
+    chain = [(i, i + 1) for i in range(20)] + [(20, 3)]
+    assert run(spark, chain, [0], workdir, max_hops=None) == {i: i for i in range(21)}
+    assert len([p for p in os.listdir(f"{workdir}/state/visited") if not p.startswith(".")]) == 2
