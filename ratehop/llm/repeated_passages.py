@@ -1,8 +1,10 @@
-"""Passages that repeat across documents, found by MinHash banding of their sentences.
+"""Passages that repeat across documents: shared word sequences, and similar sentences.
 
-Texts are cut into sentences (at line ends and after words that end in ``.``, ``!`` or ``?``), so a
-passage is found wherever it stands in a line; runs of very short sentences are taken
-together. Sentences of eight words or more get a MinHash
+Word sequences that documents share are found wherever they begin and end (``shared_windows``).
+Passages with a few changed words are found by MinHash banding of their sentences: texts are
+cut at line ends and after words that end in ``.``, ``!`` or ``?``; runs of very short
+sentences are taken together and very long ones divided, at places that the words around them
+decide. Sentences of eight words or more get a MinHash
 signature over their distinct five-word shingles, cut into five bands of two values: equal
 sentences always meet, and those at the similarity threshold in 98 of 100 cases. Colliding
 sentences are confirmed by the exact Jaccard similarity of their shingle sets and grouped by
@@ -23,11 +25,13 @@ from pyspark.sql import types as T
 
 from ratehop.llm.banding import linked_groups
 from ratehop.llm.documents import ids_and_texts
+from ratehop.llm.shared_windows import shared_windows, sliding
 from ratehop.llm.text_arrays import Words, mix, shingles, slices, split_words, text_bytes, word_hashes
 from ratehop.session import scratch_dir, table_path
 
 SIMILARITY = 0.75
 MIN_SENTENCE_WORDS = 8
+MAX_SENTENCE_WORDS = 48
 MIN_PASSAGE_WORDS = 30
 BANDS = 5
 ROWS = 2
@@ -35,12 +39,8 @@ FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 SENTENCE = "doc_id bigint, word int, n_words int, begin bigint, finish bigint, size int, bands array<bigint>, sentence string"
 
 
-def sentence_starts(words: Words) -> np.ndarray:
-    """Indices of the words that open a sentence, and the number of words.
-
-    Where short sentences follow one another in a text, they are taken together up to about
-    twice ``MIN_SENTENCE_WORDS`` words; longer ones stay as they are, so they match anywhere.
-    """
+def sentence_bounds(words: Words) -> np.ndarray:
+    """Indices of the words that open a sentence, and the number of words."""
     n = len(words.start)
     opens = np.zeros(n + 1, bool)
     opens[words.first] = True
@@ -48,24 +48,58 @@ def sentence_starts(words: Words) -> np.ndarray:
     opens[1:] |= np.isin(ends, np.frombuffer(b".!?", np.uint8))
     opens[np.searchsorted(words.start, np.flatnonzero(words.data == 10))] = True
     opens[n] = True
-    bounds = np.flatnonzero(opens)
+    return np.flatnonzero(opens)
+
+
+def short_follows(words: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which sentences are short, and which of them follow a short one of the same text."""
     short = np.diff(bounds) < MIN_SENTENCE_WORDS
-    follows = short & np.concatenate([[False], short[:-1]]) & ~np.isin(bounds[:-1], words.first)
-    run_start = np.maximum.accumulate(np.where(follows, 0, bounds[:-1]))
-    part = (bounds[:-1] - run_start) // (2 * MIN_SENTENCE_WORDS)
-    together = follows & (part == np.concatenate([[0], part[:-1]]))
-    return np.append(bounds[:-1][~together], n)
+    return short, short & np.concatenate([[False], short[:-1]]) & ~np.isin(bounds[:-1], words.first)
+
+
+def sentence_starts(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Indices of the words that open a unit of comparison, and the number of words.
+
+    Units are sentences. Where short ones follow one another in a text, they are taken together, and
+    those of more than ``MAX_SENTENCE_WORDS`` words are divided. Both are cut at words whose hash
+    is the smallest nearby, so equal passages are cut alike whatever stands before them.
+    """
+    n, bounds = len(words.start), sentence_bounds(words)
+    reach = MIN_SENTENCE_WORDS
+    pairs = mix(hashes + np.append(hashes[1:], hashes[:1]) * FACTORS[0])
+    padded = np.concatenate([np.full(reach, np.iinfo(np.uint64).max), pairs, np.full(reach, np.iinfo(np.uint64).max)])
+    marks = sliding(np.minimum, padded, 2 * reach + 1) == pairs
+    passed = np.concatenate([[0], np.cumsum(marks)])[bounds[:-1]]
+    _, follows = short_follows(words, bounds)
+    together = follows & (passed == np.concatenate([[0], passed[:-1]]))
+    long = np.repeat(np.diff(bounds) > MAX_SENTENCE_WORDS, np.diff(bounds))
+    return np.union1d(np.append(bounds[:-1][~together], n), np.flatnonzero(marks & long))
+
+
+def passage_edges(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, where a passage begins and ends that would begin or end there.
+
+    A single short sentence between longer ones neither opens nor closes a passage.
+    """
+    bounds = sentence_bounds(words)
+    short, follows = short_follows(words, bounds)
+    single = short & ~follows & ~np.append(follows[1:], False)
+    begin, finish = np.arange(len(words.start) + 1), np.arange(len(words.start) + 1)
+    for a, b in zip(bounds[:-1][single].tolist(), bounds[1:][single].tolist()):
+        begin[a:b], finish[a + 1 : b + 1] = b, a
+    return begin, finish
 
 
 def sentence_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per sentence with enough words: its place, set size, band keys and text."""
     for batch in slices(batches):
-        words = split_words(batch.column("text"), lower=True)
-        bounds = sentence_starts(words)
+        words = split_words(batch.column("text"), lower=True, characters=True)
+        own = word_hashes(words)
+        bounds = sentence_starts(words, own)
         long = np.flatnonzero(np.diff(bounds) >= MIN_SENTENCE_WORDS)
         if not len(long):
             continue
-        hashes, begin = shingles(word_hashes(words), bounds)
+        hashes, begin = shingles(own, bounds)
         signature = np.stack([np.minimum.reduceat(hashes * f, begin[:-1])[long] for f in FACTORS], axis=1)
         keys = np.zeros((len(long), BANDS), np.uint64)
         for row in range(ROWS):
@@ -74,6 +108,10 @@ def sentence_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         owner = np.searchsorted(words.first, first, "right") - 1
         at, to = words.start[first], words.end[last]
         raw = words.data.tobytes()
+        sentences = [raw[i:j] for i, j in zip(at, to)]
+        if (words.start[1:] == words.end[:-1]).any():  # characters that count as words
+            spans = list(zip(words.start.tolist(), words.end.tolist()))
+            sentences = [b" ".join(raw[i:j] for i, j in spans[a : b + 1]) for a, b in zip(first, last)]
         yield pa.record_batch(
             [
                 batch.column("doc_id").take(pa.array(owner)),
@@ -85,7 +123,7 @@ def sentence_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 pa.ListArray.from_arrays(
                     pa.array(np.arange(len(long) + 1, dtype=np.int32) * BANDS), pa.array(keys.view(np.int64).ravel())
                 ),
-                pa.array([raw[i:j].decode() for i, j in zip(at, to)]),
+                pa.array([s.decode() for s in sentences]),
             ],
             names=[c.split()[0] for c in SENTENCE.split(", ")],
         )
@@ -111,36 +149,59 @@ def repeated_sentences(docs: DataFrame, similarity: float = SIMILARITY) -> DataF
     return members.join(owners.where("first_doc_id < last_doc_id"), "component").drop("component", "id", "last_doc_id")
 
 
-def repeated_passages(
-    docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_PASSAGE_WORDS
-) -> DataFrame:
-    """Runs of repeated sentences with at least ``min_words`` words, one row each.
-
-    Columns: ``doc_id``, ``begin`` and ``finish`` (byte offsets in the UTF-8 text), ``n_words``,
-    ``first_doc_id`` (the smallest id with one of the sentences) and ``removed`` (false where this
-    document is the one that keeps them). Sentences shorter than eight words neither start
-    nor interrupt a run. Sentences repeated only within one document are not reported. Null,
-    empty and blank texts give no row, nor does a table without repeats.
-    """
-    rows = repeated_sentences(docs, similarity).withColumn("removed", F.col("doc_id") > F.col("first_doc_id"))
-    order = Window.partitionBy("doc_id").orderBy("word")
-    previous_end = F.lag(F.col("word") + F.col("n_words")).over(order)
-    joined = (F.col("word") - previous_end < MIN_SENTENCE_WORDS) & (F.lag("removed").over(order) == F.col("removed"))
-    runs = rows.withColumn("opens", F.when(joined, 0).otherwise(1)).withColumn("run", F.sum("opens").over(order))
+def joined_runs(rows: DataFrame, gap: int, kind: str = "removed") -> DataFrame:
+    """Pieces of a document and one ``kind`` with fewer than ``gap`` words between them as one row."""
+    order = Window.partitionBy("doc_id", kind).orderBy("word", "n_words")
+    previous_end = F.max(F.col("word") + F.col("n_words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = rows.withColumn("opens", F.when(F.col("word") - previous_end < gap, 0).otherwise(1))
+    runs = runs.withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return (
-        runs.groupBy("doc_id", "run")
+        runs.groupBy("doc_id", kind, "run")
         .agg(
+            F.min("word").alias("word"),
+            (F.max(F.col("word") + F.col("n_words")) - F.min("word")).cast("bigint").alias("n_words"),
             F.min("begin").alias("begin"),
             F.max("finish").alias("finish"),
-            (F.max(F.col("word") + F.col("n_words")) - F.min("word")).cast("bigint").alias("n_words"),
-            F.min("first_doc_id").alias("first_doc_id"),
-            F.first("removed").alias("removed"),
+            F.min("first_doc_id").alias("first_doc_id") if kind == "removed" else F.first("removed").alias("removed"),
         )
-        .where(F.col("n_words") >= min_words)
         .drop("run")
     )
 
 
+def without_chance_words(matches: DataFrame) -> DataFrame:
+    """``matches`` without those that add fewer than eight words to one with an earlier document.
+
+    Of many copies, some go on with the same word or two by chance.
+    """
+    columns = ["first_doc_id", "removed", "word", "n_words", "begin", "finish"]
+    common = "least(m.word + m.n_words, o.word + o.n_words) - greatest(m.word, o.word)"
+    covered = f"exists(own, o -> o.first_doc_id < m.first_doc_id AND {common} > m.n_words - {MIN_SENTENCE_WORDS})"
+    own = matches.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("own"))
+    return own.selectExpr("doc_id", f"inline(filter(own, m -> NOT {covered}))")
+
+
+def repeated_passages(
+    docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_PASSAGE_WORDS
+) -> DataFrame:
+    """Repeated passages with at least ``min_words`` words, one row each.
+
+    Columns: ``doc_id``, ``begin`` and ``finish`` (byte offsets in the UTF-8 text), ``n_words``,
+    ``first_doc_id`` (the smallest id with a part of it) and ``removed`` (false where this
+    document is the one that keeps it). Shared sequences of ``min_words + 20`` words are always found.
+    A single sentence of fewer than eight words neither starts nor interrupts a passage.
+    Characters of scripts without spaces count as words. Passages
+    repeated only within one document are not reported. Null, empty and blank texts give no
+    row, nor does a table without repeats.
+    """
+    removed = F.col("doc_id") > F.col("first_doc_id")
+    similar = joined_runs(repeated_sentences(docs, similarity).withColumn("removed", removed), MIN_SENTENCE_WORDS)
+    width = min(min_words, MIN_PASSAGE_WORDS)
+    shared = shared_windows(ids_and_texts(docs), width, passage_edges).withColumn("removed", removed)
+    shared = without_chance_words(joined_runs(shared, 1, "first_doc_id"))
+    passages = joined_runs(similar.unionByName(shared), 1).where(F.col("n_words") >= min_words)
+    return passages.select("doc_id", "begin", "finish", "n_words", "first_doc_id", "removed")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without their spans, each with its row."""
     for batch in slices(batches):

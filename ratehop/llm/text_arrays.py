@@ -65,8 +65,23 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def split_words(texts: pa.Array, separators: bytes = BLANKS, lower: bool = False) -> Words:
-    """Split texts at runs of separator bytes; ``lower`` turns A-Z into a-z first."""
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Byte offsets around each character of scripts that put no spaces between words."""
+    lead = np.flatnonzero(data >= 0xE0)
+    kind, second = data[lead], data[np.minimum(lead + 1, len(data) - 1)]
+    alone = (kind >= 0xE3) & (kind <= 0xE9)  # Chinese and Japanese
+    alone |= (kind == 0xE0) & (second >= 0xB8) & (second <= 0xBB)  # Thai and Lao
+    alone |= (kind == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])  # Burmese and Khmer
+    alone |= (kind == 0xF0) & (second >= 0xA0) & (second <= 0xB3)  # rare Chinese characters
+    lead, kind = lead[alone], kind[alone]
+    return np.concatenate([lead, lead + np.where(kind == 0xF0, 4, 3)])
+
+
+def split_words(texts: pa.Array, separators: bytes = BLANKS, lower: bool = False, characters: bool = False) -> Words:
+    """Split texts at runs of separator bytes; ``lower`` turns A-Z into a-z first.
+
+    With ``characters``, each character of a script without spaces between words is a word.
+    """
     data, text_start = text_bytes(texts)
     if lower:
         data = LOWER[data]
@@ -76,7 +91,7 @@ def split_words(texts: pa.Array, separators: bytes = BLANKS, lower: bool = False
     inside[1:-1] = table[data]
     opens = inside[1:] & ~inside[:-1]
     closes = inside[:-1] & ~inside[1:]
-    border = text_start[1:-1]
+    border = np.concatenate([text_start[1:-1], _unspaced(data)]) if characters else text_start[1:-1]
     joined = border[inside[border] & inside[border + 1]]
     opens[joined] = True
     closes[joined] = True

@@ -28,6 +28,20 @@ def test_slightly_changed_sentences_still_match(documents, prose):
     assert sorted((r.doc_id, r.removed, r.n_words) for r in found) == [(0, False, 120), (1, True, 120)]
 
 
+def test_shared_words_are_found_whatever_stands_around_them(documents, prose):
+    chinese = "".join(chr(0x4E00 + 7 * i) for i in range(60))  # characters in a row, made up for the test
+    short, endless, inside = prose(1, 51, sentence=4), prose(2, 51, sentence=999), prose(3, 63, sentence=18).split(" ", 9)[9]
+    passages, texts = [short, endless, inside, chinese], []
+    for k, passage in enumerate(passages):
+        gap = "" if passage == chinese else " "
+        for i in range(3):
+            texts.append(gap.join([prose(99 * k + i + 40, 7 + 2 * i, 99), passage, prose(99 * k + i + 80, 40, 99)]))
+    found = repeated_passages(documents(texts)).collect()
+    assert sorted((r.doc_id, r.removed) for r in found) == [(i, i % 3 > 0) for i in range(12)]
+    for row in found:
+        assert texts[row.doc_id].encode()[row.begin : row.finish].decode() == passages[row.doc_id // 3]
+
+
 def test_documents_left_blank_go_and_n_chars_follows(spark, prose):
     passage = prose(1, 48)
     rows = [(1, passage, 0), (2, f"{passage}\n", 0), (3, f"Own words. {passage}", 0), (4, None, 0)]
