@@ -25,7 +25,7 @@ from ratehop.session import scratch_dir, table_path
 WINDOW = 2048
 END_ID = 1
 SHARD_TOKENS = 4 << 20
-QUERY_TERMS = 12
+COMMON = 8  # terms that one document in so many has are kept as full rows
 K1, B = 1.2, 0.75
 ENCODED = "doc_id bigint, signature bigint, ids binary"
 PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -70,14 +70,23 @@ class Index:
         order = np.argsort(self.term, kind="stable")
         self.posting_doc, self.posting_weight = self.doc[order], self.weight[order]
         self.posting_first = np.concatenate([[0], np.cumsum(met)])
+        common = np.flatnonzero(met > max(1, len(docs) // COMMON))
+        self.row = np.full(len(met), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(docs)), np.float32)
+        held = self.row[self.term] >= 0
+        self.rows[self.row[self.term[held]], self.doc[held]] = self.weight[held]
+        self.met = met
 
     def neighbours(self, doc: int, free: np.ndarray) -> np.ndarray:
-        """Free documents that share one of the document's heaviest terms, best first."""
-        a, b = self.first[doc], self.first[doc + 1]
-        top = np.argsort(-self.weight[a:b], kind="stable")[:QUERY_TERMS]
-        spans = [slice(self.posting_first[t], self.posting_first[t + 1]) for t in self.term[a:b][top]]
-        met = np.concatenate([self.posting_doc[s] for s in spans])
-        score = np.bincount(met, np.concatenate([self.posting_weight[s] for s in spans]), len(free))
+        """Free documents that share a term with the document, best first by all its terms."""
+        terms = self.term[self.first[doc] : self.first[doc + 1]]
+        terms = terms[self.met[terms] > 1]
+        row = self.row[terms]
+        score = np.ones(np.count_nonzero(row >= 0), np.float32) @ self.rows[row[row >= 0]]
+        begin, size = self.posting_first[terms[row < 0]], self.met[terms[row < 0]]
+        at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        score = score + np.bincount(self.posting_doc[at], self.posting_weight[at], len(free))
         score[~free] = 0
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratehop.llm.grammar_tokens import compress, document_tokens, expand, read_tokens, write_tokens
-from ratehop.llm.lexical_packing import pack_documents, packing_order
+from ratehop.llm.lexical_packing import Index, pack_documents, packing_order
 from ratehop.llm.word_tokens import tokenizer_path, word_encoder
 from tests.llm.conftest import ODD_TEXTS
 
@@ -98,3 +98,16 @@ def test_neighbours_share_windows():
     order = packing_order(docs, window=720)
     assert sorted(order) == list(range(64))
     assert sum(a % 8 == b % 8 for a, b in zip(order, order[1:])) > 48
+
+
+def test_neighbours_are_ranked_by_all_terms():
+    own = np.random.default_rng(5)
+    docs = [own.choice(3000, 400).astype(np.uint16) for _ in range(200)]
+    docs[1] = np.concatenate([docs[0][:200], docs[1][:200]])
+    index, free = Index(docs), np.arange(200) > 0
+    weight = np.zeros((200, 3000))
+    weight[index.doc, index.term] = index.weight
+    score = weight[1:] @ (weight[0] > 0)
+    found = index.neighbours(0, free)
+    assert found[0] == 1 and len(found) == np.count_nonzero(score)
+    np.testing.assert_allclose(score[found - 1], np.sort(score)[::-1][: len(found)], rtol=1e-5)
