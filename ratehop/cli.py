@@ -21,7 +21,7 @@ import sys
 
 from pyspark.sql import functions as F
 
-from ratehop.plans import catalogue, deliveries, estimates, graph, insights, network, rankings, ratings
+from ratehop.plans import catalogue, deliveries, estimates, graph, insights, network, rankings, ratings, suggestions
 from ratehop.session import build_session
 
 JOBS = {
@@ -81,6 +81,11 @@ JOBS = {
     "ranked_titles_text_ids": rankings.ranked_titles_text_ids,
     "account_groups": network.account_groups,
     "account_influence": network.account_influence,
+    "account_triangles": network.account_triangles,
+    "account_cores": network.account_cores,
+    "mutual_reach_groups": network.mutual_reach_groups,
+    "similar_movies": suggestions.similar_movies,
+    "follow_suggestions": suggestions.follow_suggestions,
     "follower_reach_by_source": network.follower_reach_by_source,
 }
 
