@@ -47,8 +47,8 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
         return tuple(frame.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
     a, b = F.col(left).cast("bigint"), F.col(right).cast("bigint")
-    ends = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"), (a + b).alias("_both"))
-    current = stored(ends.where("_both IS NOT NULL").select("u", "v").distinct(), "edges")
+    ends = edges.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+    current = stored(ends.distinct(), "edges")
     loops = current.where("u = v").select("u")
     current = current.where("u > v")
     before = None
