@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehop.llm.id_filter import semi_join_filtered
 from ratehop.llm.text_arrays import shingle_sets, slices
 from ratehop.operators.components import connected_components
 from ratehop.session import scratch_dir
@@ -82,7 +81,7 @@ def linked_groups(
     """Rows ``(vertex, component)`` for every text with a link to another one.
 
     ``items`` holds ``id``, ``size`` (of its shingle set) and ``bands`` (an array of keys), ``texts``
-    holds ``id`` and ``text``. Two texts are linked when their sets of five-word shingles have a
+    holds ``id`` and ``text``; rows that repeat an id count once. Two texts are linked when their sets of five-word shingles have a
     Jaccard similarity of at least ``similarity``, which is checked on the texts.
     ``plausible`` may drop pairs ``(a, b)`` that a cheaper estimate rules out.
     """
@@ -94,11 +93,14 @@ def linked_groups(
         frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    # Few bands hold two different texts. Their keys, and later the texts' ids, are stored before they are
+    # joined: Spark then knows their size, and shuffles the large side only where they do not fit a broadcast.
     in_bands = items.select("id", "size", F.explode("bands").alias("band"))
-    crowded = in_bands.groupBy("band").agg(F.count("*").alias("met")).where("met > 1")
-    met = stored(in_bands.join(crowded, "band"), "met")
-    # Only texts that met another one are compared, so only they are shuffled from here on.
-    texts = stored(semi_join_filtered(texts, met.select("id").distinct()), "texts")
+    crowded = in_bands.groupBy("band").agg(F.count("*").alias("met"), F.min("id").alias("low"), F.max("id").alias("high"))
+    crowded = stored(crowded.where("low < high").select("band", "met"), "crowded")
+    met = stored(in_bands.join(crowded, "band").distinct(), "met")
+    texts = texts.join(stored(met.select("id").distinct(), "compared"), "id", "left_semi")
+    texts = stored(texts.dropDuplicates(["id"]), "texts")
     known = met.groupBy("id").agg(F.sum("met").alias("known"))
     hubs = met.join(known, "id").groupBy("band").agg(F.max(F.struct("known", F.expr("-id AS id"), "size")).alias("hub"))
     hubs = stored(hubs.select("band", F.expr("-hub.id AS hub"), F.col("hub.size").alias("hub_size")), "hubs")

@@ -5,9 +5,9 @@ Passages with a few changed words are found by MinHash banding of their sentence
 cut at line ends and after words that end in ``.``, ``!`` or ``?``; runs of very short
 sentences are taken together and very long ones divided, at places that the words around them
 decide. Sentences of eight words or more get a MinHash
-signature over their distinct five-word shingles, cut into five bands of two values: equal
-sentences always meet, and those at the similarity threshold in 98 of 100 cases. Colliding
-sentences are confirmed by the exact Jaccard similarity of their shingle sets and grouped by
+signature over their distinct five-word shingles, in five bands of one value each: of sentences at
+the similarity threshold, one pair in a thousand never meets. Equal sentences count as one from
+the start. Colliding ones are confirmed by the exact Jaccard similarity of their shingle sets and grouped by
 components. The document with the smallest id keeps a group's sentence. Elsewhere, runs of
 repeated sentences are passages to remove once they reach ``min_words`` words; shorter ones,
 such as a common closing line, stay.
@@ -34,9 +34,9 @@ MIN_SENTENCE_WORDS = 8
 MAX_SENTENCE_WORDS = 48
 MIN_PASSAGE_WORDS = 30
 BANDS = 5
-ROWS = 2
+ROWS = 1
 FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-SENTENCE = "doc_id bigint, word int, n_words int, begin bigint, finish bigint, size int, bands array<bigint>, sentence string"
+SENTENCE = "id bigint, doc_id bigint, word int, n_words int, begin bigint, finish bigint, size int, bands array<bigint>, sentence string"
 
 
 def sentence_bounds(words: Words) -> np.ndarray:
@@ -106,6 +106,7 @@ def sentence_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             keys = mix(keys ^ signature[:, row::ROWS] + np.arange(BANDS, dtype=np.uint64))
         first, last = bounds[long], bounds[long + 1] - 1
         owner = np.searchsorted(words.first, first, "right") - 1
+        content = mix(np.add.reduceat(mix(hashes + np.uint64(3)), begin[:-1])[long])
         at, to = words.start[first], words.end[last]
         raw = words.data.tobytes()
         sentences = [raw[i:j] for i, j in zip(at, to)]
@@ -114,6 +115,7 @@ def sentence_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             sentences = [b" ".join(raw[i:j] for i, j in spans[a : b + 1]) for a, b in zip(first, last)]
         yield pa.record_batch(
             [
+                pa.array(content.view(np.int64)),
                 batch.column("doc_id").take(pa.array(owner)),
                 pa.array((first - words.first[owner]).astype(np.int32)),
                 pa.array((last + 1 - first).astype(np.int32)),
@@ -134,19 +136,20 @@ def repeated_sentences(docs: DataFrame, similarity: float = SIMILARITY) -> DataF
     spark = docs.sparkSession
     folder = scratch_dir(spark, "repeated-passages")
     docs = ids_and_texts(docs)
-    found = docs.mapInArrow(sentence_batches, SENTENCE).withColumn("id", F.monotonically_increasing_id())
-    found.write.option("compression", "zstd").parquet(f"{folder}/sentences")
+    docs.mapInArrow(sentence_batches, SENTENCE).write.option("compression", "zstd").parquet(f"{folder}/sentences")
     sentences = spark.read.parquet(f"{folder}/sentences")
 
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = sentences.select("id", F.col("sentence").alias("text"))
-    groups = linked_groups(sentences.select("id", "size", "bands"), texts, similarity)
-    members = sentences.select("id", "doc_id", "word", "n_words", "begin", "finish").join(
-        groups.withColumnRenamed("vertex", "id"), "id"
-    )
-    members.write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
+    groups = stored(linked_groups(sentences.select("id", "size", "bands"), texts, similarity), "groups")
+    members = sentences.select("id", "doc_id", "word", "n_words", "begin", "finish").join(groups.withColumnRenamed("vertex", "id"), "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id")).drop("id")
     owners = members.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    return members.join(owners.where("first_doc_id < last_doc_id"), "component").drop("component", "id", "last_doc_id")
+    owners = stored(owners.where("first_doc_id < last_doc_id").drop("last_doc_id"), "owners")
+    return members.join(owners, "component").drop("component")
 
 
 def joined_runs(rows: DataFrame, gap: int, kind: str = "removed") -> DataFrame:
@@ -168,6 +171,19 @@ def joined_runs(rows: DataFrame, gap: int, kind: str = "removed") -> DataFrame:
     )
 
 
+def long_enough(pieces: DataFrame, min_words: int) -> DataFrame:
+    """Pieces that reach ``min_words`` words together with those near them.
+
+    Up to seven other words may stand between two pieces. They count for nothing and belong to no piece.
+    """
+    order = Window.partitionBy("doc_id", "removed").orderBy("word")
+    gap = F.col("word") - F.lag(F.col("word") + F.col("n_words")).over(order)
+    runs = pieces.withColumn("opens", F.when(gap < MIN_SENTENCE_WORDS, 0).otherwise(1))
+    runs = runs.withColumn("run", F.sum("opens").over(order))
+    together = F.sum("n_words").over(Window.partitionBy("doc_id", "removed", "run"))
+    return runs.withColumn("together", together).where(F.col("together") >= min_words).drop("opens", "run", "together")
+
+
 def without_chance_words(matches: DataFrame) -> DataFrame:
     """``matches`` without those that add fewer than eight words to one with an earlier document.
 
@@ -183,22 +199,23 @@ def without_chance_words(matches: DataFrame) -> DataFrame:
 def repeated_passages(
     docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_PASSAGE_WORDS
 ) -> DataFrame:
-    """Repeated passages with at least ``min_words`` words, one row each.
+    """Repeated passages with at least ``min_words`` words, one row for each unbroken piece.
 
     Columns: ``doc_id``, ``begin`` and ``finish`` (byte offsets in the UTF-8 text), ``n_words``,
     ``first_doc_id`` (the smallest id with a part of it) and ``removed`` (false where this
     document is the one that keeps it). Shared sequences of ``min_words + 20`` words are always found.
-    A single sentence of fewer than eight words neither starts nor interrupts a passage.
+    Up to seven words that do not repeat may interrupt a passage; they stay out of its pieces. A single sentence
+    of fewer than eight words does not start one.
     Characters of scripts without spaces count as words. Passages
     repeated only within one document are not reported. Null, empty and blank texts give no
     row, nor does a table without repeats.
     """
     removed = F.col("doc_id") > F.col("first_doc_id")
-    similar = joined_runs(repeated_sentences(docs, similarity).withColumn("removed", removed), MIN_SENTENCE_WORDS)
+    similar = joined_runs(repeated_sentences(docs, similarity).withColumn("removed", removed), 1)
     width = min(min_words, MIN_PASSAGE_WORDS)
     shared = shared_windows(ids_and_texts(docs), width, passage_edges).withColumn("removed", removed)
     shared = without_chance_words(joined_runs(shared, 1, "first_doc_id"))
-    passages = joined_runs(similar.unionByName(shared), 1).where(F.col("n_words") >= min_words)
+    passages = long_enough(joined_runs(similar.unionByName(shared), 1), min_words)
     return passages.select("doc_id", "begin", "finish", "n_words", "first_doc_id", "removed")
 
 

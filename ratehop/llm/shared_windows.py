@@ -136,7 +136,7 @@ def shared_windows(docs: DataFrame, width: int, edges: Callable[[Words], tuple[n
         return ids.where("first_doc_id < last_doc_id").drop("last_doc_id")
 
     found = stored(docs.mapInArrow(_anchors(width), ANCHOR), "anchors")
-    hits = stored(found.join(repeated(found, "anchor"), "anchor"), "hits")
+    hits = stored(found.join(stored(repeated(found, "anchor"), "repeated"), "anchor"), "hits")
     ends = hits.groupBy("anchor").agg(
         F.expr("min(before) < max(before)").alias("opens"), F.expr("min(after) < max(after)").alias("closes")
     )

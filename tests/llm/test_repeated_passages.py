@@ -28,6 +28,13 @@ def test_slightly_changed_sentences_still_match(documents, prose):
     assert sorted((r.doc_id, r.removed, r.n_words) for r in found) == [(0, False, 120), (1, True, 120)]
 
 
+def test_words_that_do_not_repeat_stay(documents, prose):
+    first, second = prose(1, 24, sentence=12), prose(2, 24, sentence=12)
+    texts = [f"{first} {prose(7, 36)} {second}", f"{first} Our price is 40 euros. {second}", f"{first} {second}"]
+    left = {r.doc_id: r.text for r in remove_repeated_passages(documents(texts)).collect()}
+    assert left == {0: texts[0], 1: " Our price is 40 euros. "}
+
+
 def test_shared_words_are_found_whatever_stands_around_them(documents, prose):
     chinese = "".join(chr(0x4E00 + 7 * i) for i in range(60))  # characters in a row, made up for the test
     short, endless, inside = prose(1, 51, sentence=4), prose(2, 51, sentence=999), prose(3, 63, sentence=18).split(" ", 9)[9]
