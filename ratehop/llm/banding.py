@@ -44,7 +44,7 @@ def _similar_pairs(percent: int):
 
 
 def _similar_in_block(percent: int):
-    """Links between the two sides of one block that belong to different parts."""
+    """Links between the two sides of one block that met the same hub and belong to different parts."""
 
     def run(block: pa.Table) -> pa.Table:
         sets, begin = shingle_sets(block.column("text"))
@@ -63,9 +63,10 @@ def _similar_in_block(percent: int):
             held = np.zeros((block.num_rows, COLUMNS), np.float32)
             held[row[a:b], column[a:b] - at] = 1
             common += held[left] @ held[~left].T
-        size, part, ids = np.diff(begin), block.column("part").to_numpy(), block.column("id").to_numpy()
+        size, (part, ids, hub) = np.diff(begin), (block.column(c).to_numpy() for c in ("part", "id", "hub"))
         union = size[left][:, None] + size[~left][None, :] - common
         linked = (common > 0) & (100 * common >= percent * union) & (part[left][:, None] != part[~left][None, :])
+        linked &= hub[left][:, None] == hub[~left][None, :]
         x, y = np.nonzero(linked)
         return pa.table({"a": ids[left][x], "b": ids[~left][y]})
 
@@ -96,12 +97,12 @@ def linked_groups(
     # Few bands hold two different texts. Their keys, and later the texts' ids, are stored before they are
     # joined: Spark then knows their size, and shuffles the large side only where they do not fit a broadcast.
     in_bands = items.select("id", "size", F.explode("bands").alias("band"))
-    crowded = in_bands.groupBy("band").agg(F.count("*").alias("met"), F.min("id").alias("low"), F.max("id").alias("high"))
-    crowded = stored(crowded.where("low < high").select("band", "met"), "crowded")
+    crowded = in_bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    crowded = stored(crowded.where("low < high").select("band"), "crowded")
     met = stored(in_bands.join(crowded, "band").distinct(), "met")
     texts = texts.join(stored(met.select("id").distinct(), "compared"), "id", "left_semi")
     texts = stored(texts.dropDuplicates(["id"]), "texts")
-    known = met.groupBy("id").agg(F.sum("met").alias("known"))
+    known = met.join(met.groupBy("band").agg(F.count("*").alias("met")), "band").groupBy("id").agg(F.sum("met").alias("known"))
     hubs = met.join(known, "id").groupBy("band").agg(F.max(F.struct("known", F.expr("-id AS id"), "size")).alias("hub"))
     hubs = stored(hubs.select("band", F.expr("-hub.id AS hub"), F.col("hub.size").alias("hub_size")), "hubs")
     spokes = stored(met.join(hubs, "band").select("id", "size", "hub", "hub_size").distinct(), "spokes")
@@ -115,27 +116,32 @@ def linked_groups(
     both = plausible(pairs).join(text_of("a"), "a").join(text_of("b"), "b").select("a", "b", "ta", "tb")
     links = stored(both.mapInArrow(_similar_pairs(percent), LINK), "links")
 
-    # Texts that a hub met but did not link, against everything that hub met.
+    # Texts that a hub met but did not link, against everything else that hub met.
     parts = stored(connected_components(links, "a", "b"), "parts")
     own = parts.select(F.col("vertex").alias("id"), F.col("component").alias("part"))
     of_hub = parts.select(F.col("vertex").alias("hub"), F.col("component").alias("hub_part"))
-    members = spokes.join(own, "id", "left").join(of_hub, "hub", "left")
+    members = spokes.where("id <> hub").join(own, "id", "left").join(of_hub, "hub", "left")
     members = members.select("hub", "id", F.coalesce("part", "id").alias("part"), F.coalesce("hub_part", "hub").alias("hub_part"))
     members = stored(members.withColumn("outside", F.col("part") != F.col("hub_part")).drop("hub_part"), "members")
     sizes = members.groupBy("hub").agg(
+        F.count("*").alias("n"),
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"),
         F.ceil(F.count_if("outside") / BLOCK_ROWS).cast("int").alias("outside_blocks"),
     )
-    members = stored(members.join(sizes.where("outside_blocks > 0"), "hub"), "apart")
+    members = stored(members.join(sizes.where("n > 1 AND outside_blocks > 0"), "hub"), "apart")
+    # Hubs with few texts share a task's call; the comparison still keeps to one hub.
+    few = F.col("n") < BLOCK_ROWS // 8
+    calls = -(-members.where(few).count() * 2 // BLOCK_ROWS) or 1
+    members = members.withColumn("call", F.when(few, F.pmod(F.xxhash64("hub"), F.lit(calls))).otherwise(F.col("hub")))
     spread = F.xxhash64("id")
 
     def side(rows: DataFrame, outside: bool) -> DataFrame:
         counts = ["outside_blocks", "blocks"] if outside else ["blocks", "outside_blocks"]
         fixed, every = F.pmod(spread, F.col(counts[0])).cast("int"), F.explode(F.sequence(F.lit(0), F.col(counts[1]) - 1))
-        rows = rows.select("hub", "id", "part", F.lit(outside).alias("outside"), fixed.alias("fixed"), every.alias("every"))
+        rows = rows.select("call", "hub", "id", "part", F.lit(outside).alias("outside"), fixed.alias("fixed"), every.alias("every"))
         x, y = ("fixed", "every") if outside else ("every", "fixed")
-        return rows.select("hub", "id", "part", "outside", F.col(x).alias("x"), F.col(y).alias("y"))
+        return rows.select("call", "hub", "id", "part", "outside", F.col(x).alias("x"), F.col(y).alias("y"))
 
     blocks = side(members.where("outside"), True).union(side(members, False)).join(texts, "id")
-    more = stored(blocks.groupBy("hub", "x", "y").applyInArrow(_similar_in_block(percent), LINK), "more-links")
+    more = stored(blocks.groupBy("call", "x", "y").applyInArrow(_similar_in_block(percent), LINK), "more-links")
     return connected_components(links.union(more), "a", "b")

@@ -31,6 +31,7 @@ from ratehop.session import scratch_dir, table_path
 
 SIMILARITY = 0.75
 MIN_SENTENCE_WORDS = 8
+PARAGRAPH_WORDS = 24
 MAX_SENTENCE_WORDS = 48
 MIN_PASSAGE_WORDS = 30
 BANDS = 5
@@ -51,9 +52,9 @@ def sentence_bounds(words: Words) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-def short_follows(words: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which sentences are short, and which of them follow a short one of the same text."""
-    short = np.diff(bounds) < MIN_SENTENCE_WORDS
+def short_follows(words: Words, bounds: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which sentences have fewer than ``limit`` words, and which of them follow another such one of the same text."""
+    short = np.diff(bounds) < limit
     return short, short & np.concatenate([[False], short[:-1]]) & ~np.isin(bounds[:-1], words.first)
 
 
@@ -65,12 +66,12 @@ def sentence_starts(words: Words, hashes: np.ndarray) -> np.ndarray:
     is the smallest nearby, so equal passages are cut alike whatever stands before them.
     """
     n, bounds = len(words.start), sentence_bounds(words)
-    reach = MIN_SENTENCE_WORDS
+    reach = PARAGRAPH_WORDS // 2
     pairs = mix(hashes + np.append(hashes[1:], hashes[:1]) * FACTORS[0])
     padded = np.concatenate([np.full(reach, np.iinfo(np.uint64).max), pairs, np.full(reach, np.iinfo(np.uint64).max)])
     marks = sliding(np.minimum, padded, 2 * reach + 1) == pairs
     passed = np.concatenate([[0], np.cumsum(marks)])[bounds[:-1]]
-    _, follows = short_follows(words, bounds)
+    _, follows = short_follows(words, bounds, PARAGRAPH_WORDS)
     together = follows & (passed == np.concatenate([[0], passed[:-1]]))
     long = np.repeat(np.diff(bounds) > MAX_SENTENCE_WORDS, np.diff(bounds))
     return np.union1d(np.append(bounds[:-1][~together], n), np.flatnonzero(marks & long))
@@ -82,7 +83,7 @@ def passage_edges(words: Words) -> tuple[np.ndarray, np.ndarray]:
     A single short sentence between longer ones neither opens nor closes a passage.
     """
     bounds = sentence_bounds(words)
-    short, follows = short_follows(words, bounds)
+    short, follows = short_follows(words, bounds, MIN_SENTENCE_WORDS)
     single = short & ~follows & ~np.append(follows[1:], False)
     begin, finish = np.arange(len(words.start) + 1), np.arange(len(words.start) + 1)
     for a, b in zip(bounds[:-1][single].tolist(), bounds[1:][single].tolist()):
