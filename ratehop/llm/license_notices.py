@@ -26,10 +26,13 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Opening or naming words of common licenses, their labels and the errors allowed in them.
+# Opening or naming words of common licenses, their labels and the errors allowed in them. What follows
+# a bar tells similar licenses apart, so it must stand there exactly.
 NOTICES = (
-    ("licensed under the apache license version 2 0", "apache-2.0", 3),
-    ("this work is licensed under the gnu general public license version 3", "gpl-3.0", 4),
+    ("licensed under the apache license version |2 0", "apache-2.0", 3),
+    ("licensed under the apache license version |1 1", "apache-1.1", 3),
+    ("this work is licensed under the gnu general public license version |3", "gpl-3.0", 4),
+    ("this work is licensed under the gnu general public license version |2", "gpl-2.0", 4),
     ("gnu lesser general public license", "lgpl", 2),
     ("gnu affero general public license", "agpl", 2),
     ("mozilla public license", "mpl", 2),
@@ -37,7 +40,9 @@ NOTICES = (
     ("permission is hereby granted free of charge to any person obtaining a copy", "mit-text", 5),
     ("redistribution and use in source and binary forms with or without modification", "bsd-text", 5),
     ("permission to use copy modify and or distribute this software for any purpose", "isc-text", 5),
-    ("licensed under cc by nc 4 0", "cc-by-nc-4.0", 1),
+    ("licensed under cc |by nc 4 0", "cc-by-nc-4.0", 1),
+    ("licensed under cc |by nd 4 0", "cc-by-nd-4.0", 1),
+    ("licensed under cc |by sa 4 0", "cc-by-sa-4.0", 1),
     ("creative commons attribution", "creative-commons", 2),
     ("free and unencumbered software released into the public domain", "unlicense", 4),
 )
@@ -59,7 +64,9 @@ def fuzzy_spans(text: bytes, notices=NOTICES) -> list[tuple[int, int, str, int,
     """``(begin, end, label, errors, length)`` of notices in ``text``, its lines kept apart."""
     found = []
     for notice, label, errors in notices:
-        pattern = regex.compile(rb"(?b)(?:%s){e<=%d}" % (regex.escape(notice).encode(), errors))
+        notice, _, exact = notice.partition("|")
+        ending = rb"%s(?![0-9a-z])" % regex.escape(exact).encode() if exact else b""
+        pattern = regex.compile(rb"(?b)(?:%s){e<=%d}%s" % (regex.escape(notice).encode(), errors, ending))
         places = set()
         for offset, piece in seeds(notice, errors):
             at = text.find(piece)
@@ -68,7 +75,7 @@ def fuzzy_spans(text: bytes, notices=NOTICES) -> list[tuple[int, int, str, int,
                 at = text.find(piece, at + 1)
         reached = -1
         for place in sorted(places):
-            low, high = max(place - errors, reached, 0), place + len(notice) + errors
+            low, high = max(place - errors, reached, 0), place + len(notice) + errors + len(exact) + bool(exact)
             if low >= high - errors:
                 continue
             low = max(low, text.rfind(b"\n", low, max(place + len(notice) // 2, low)) + 1)
@@ -76,7 +83,7 @@ def fuzzy_spans(text: bytes, notices=NOTICES) -> list[tuple[int, int, str, int,
             match = pattern.search(text, low, high if end < 0 else end)
             if match:
                 reached = match.end()
-                found.append((match.start(), match.end(), label, sum(match.fuzzy_counts), len(notice)))
+                found.append((match.start(), match.end(), label, sum(match.fuzzy_counts), len(notice + exact)))
     return found
 
 
@@ -93,7 +100,7 @@ def base_places(hashes: np.ndarray, text_of: np.ndarray) -> list[tuple[int, str]
     return sorted(places)
 
 
-def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scanned(batches: Iterator[pa.RecordBatch], notices) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in FOUND.partition(", spans")[0].split(", ")]
     for batch in slices(batches):
         words = split_words(batch.column("text"), NOT_WORDS, lower=True)
@@ -113,7 +120,7 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain[place + length] = 32
         last = words.first[1:][n > 0] - 1
         plain[(place + length)[last]] = 10
-        for begin, end, label, errors, size in fuzzy_spans(plain.tobytes()):
+        for begin, end, label, errors, size in fuzzy_spans(plain.tobytes(), notices):
             i = text_of[np.searchsorted(place, begin, "right") - 1]
             begin, end = int(kept[begin] - words.text_start[i]), int(kept[end - 1] + 1 - words.text_start[i])
             rows[i][5].add(label)
@@ -128,8 +135,8 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), *arrays], names=[*names, "spans"])
 
 
-def find_notices(docs: DataFrame) -> DataFrame:
-    """One row per document with its exact phrases and fuzzy notices.
+def find_notices(docs: DataFrame, notices=NOTICES) -> DataFrame:
+    """One row per document with its exact phrases and fuzzy ``notices`` (text, label, errors allowed).
 
     ``n_base`` counts all places of the phrases, ``first_word`` and ``last_word`` are the smallest and
     largest index of their first words (null without one). ``spans`` has the notices with byte offsets
@@ -137,7 +144,7 @@ def find_notices(docs: DataFrame) -> DataFrame:
     notice's share of unchanged characters, else 0. Null and empty texts have no words.
     """
     docs = ids_and_texts(docs)
-    return docs.mapInArrow(_scanned, FOUND)
+    return docs.mapInArrow(lambda batches: _scanned(batches, notices), FOUND)
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,14 @@ def test_phrases_notices_and_odd_rows(documents):
     assert find_notices(documents(["x"]).limit(0)).count() == 0
 
 
+def test_versions_and_terms_are_told_apart():
+    gpl, apache, cc = "this work is licensd under the gnu general public licence version", "licenced under the apache license version", "licensed under cc"
+    cases = {f"{gpl} 2 ": "gpl-2.0", f"{gpl} 3 or later": "gpl-3.0", f"{gpl} 30 ": None, f"{apache} 1 1 ": "apache-1.1", f"{apache} 2 0\n": "apache-2.0"}
+    cases |= {f"{cc} by nc 4 0 ": "cc-by-nc-4.0", f"{cc} by nd 4 0 ": "cc-by-nd-4.0", f"{cc} by nc 3 0 ": None, f"{cc} by nc sa 4 0 ": None}
+    for text, label in cases.items():
+        assert {f[2] for f in fuzzy_spans(f"see {text}".encode())} == ({label} if label else set()), text
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.integers(0, 2**32), st.integers(0, 3))
 def test_edited_notices_are_always_found(seed, errors):

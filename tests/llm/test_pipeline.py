@@ -25,3 +25,25 @@ def test_each_stage_takes_out_its_cases(spark, workdir, prose):
     assert passage in kept[3][34] and passage not in kept[3][35]
     packed = corpus_pipeline.run(spark, workdir).collect()
     assert {r.doc_id for r in packed} == set(kept[3])
+
+
+def test_unlabelled_repeated_and_clashing_rows(spark, workdir, prose):
+    texts = [prose(i, 40) for i in range(4)]
+    rows = [(i, t, None, "src", len(t or ""), -1, "x") for i, t in enumerate([*texts, None, ""])]
+    docs = spark.createDataFrame([*rows, rows[1], rows[1]], "doc_id bigint, text string, lang string, source string, n_chars bigint, id int, row string")
+    docs.write.parquet(f"{workdir}/documents.parquet")
+    benchmark = spark.createDataFrame([(1, prose(50, 40))], "item_id bigint, text string")
+    benchmark.write.parquet(f"{workdir}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, workdir)
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "id", "row"]
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == [(r[0], r[1]) for r in rows]
+    packed = corpus_pipeline.run(spark, workdir).collect()
+    assert {r.doc_id for r in packed} == set(range(6)) and len({(r.doc_id, r.start) for r in packed}) == len(packed)
+
+
+def test_empty_table(spark, workdir):
+    empty = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    empty.write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, workdir).count() == 0
