@@ -28,14 +28,29 @@ MIN_LANGUAGE_SHARE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a main language: no letters, or no language with half of them."""
-    labels = label_languages(docs, fit_languages(docs))
+    """Drop documents without a main language: no letters, or no language with half of them.
+
+    Languages are learned from the documents that name theirs in ``lang``. Where none does, all documents stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    labels = label_languages(docs, model)
     good = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE)
     return rows_of(docs, labels.where(good))
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with a single row for every id; only ids that repeat are shuffled with their texts."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    return rows_of(docs, repeated, "left_anti").union(rows_of(docs, repeated).dropDuplicates(["doc_id"]))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group, and one row of it."""
+    docs = one_row_each(docs)
     return rows_of(docs, near_duplicate_groups(docs).where("kept"))
 
 
