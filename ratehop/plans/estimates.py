@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehop.functions.text import field, split_fields
 from ratehop.operators.joins import salted_join
 from ratehop.operators.prediction import HotKeys, choose_shrinkage, fit_baseline
+from ratehop.operators.running import numbered
 from ratehop.operators.sketches import approx_distinct, approx_median, heavy_hitters
 from ratehop.plans import inputs
 from ratehop.session import scratch_dir
@@ -90,10 +91,9 @@ def recommend_movies(
         return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, predicted double")
     hot = HotKeys(train)
     model = fit_baseline(train, hot)
-    # One row per movie, ranked in one task.
-    place = F.row_number().over(Window.orderBy(F.desc("b_movie"), "movie_id")).alias("place")
     path = scratch_dir(spark, "ranked-movies")
-    model.movie_effects.select("movie_id", "b_movie", place).write.parquet(path)
+    effects = model.movie_effects.withColumn("worst", -F.col("b_movie"))
+    numbered(effects, [], ["worst", "movie_id"]).select("movie_id", "b_movie", F.col("place").cast("int")).write.parquet(path)
     ranked = spark.read.parquet(path)
     n_movies = ranked.count()
     rated = salted_join(train.select("user_id", "movie_id").distinct(), ranked.select("movie_id", "place"), "movie_id", hot=hot.movies)
