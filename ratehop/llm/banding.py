@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ratehop.llm.text_arrays import shingle_sets, slices
 from ratehop.operators.components import connected_components
-from ratehop.session import scratch_dir
+from ratehop.session import scratch_dir, store
 
 BLOCK_ROWS = 512
 COLUMNS = 4096
@@ -86,13 +86,11 @@ def linked_groups(
     Jaccard similarity of at least ``similarity``, which is checked on the texts.
     ``plausible`` may drop pairs ``(a, b)`` that a cheaper estimate rules out.
     """
-    spark = items.sparkSession
-    folder = scratch_dir(spark, "linked-groups")
+    folder = scratch_dir(items.sparkSession, "linked-groups")
     percent = round(100 * similarity)
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return store(frame, f"{folder}/{name}", "zstd")
 
     # Few bands hold two different texts. Their keys, and later the texts' ids, are stored before they are
     # joined: Spark then knows their size, and shuffles the large side only where they do not fit a broadcast.

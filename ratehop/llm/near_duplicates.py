@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ratehop.llm.banding import linked_groups
 from ratehop.llm.documents import ids_and_texts
 from ratehop.llm.text_arrays import mix, shingle_sets, slices
-from ratehop.session import scratch_dir, table_path
+from ratehop.session import scratch_dir, store, table_path
 
 WIDTH = 5
 SIMILARITY = 0.75
@@ -147,14 +147,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     a null, empty or blank text have no shingles and are linked with nothing. Other columns
     are ignored, as are rows without a ``doc_id``; rows that repeat one count as one document.
     """
-    spark = docs.sparkSession
-    folder = scratch_dir(spark, "near-duplicates")
+    folder = scratch_dir(docs.sparkSession, "near-duplicates")
     docs = ids_and_texts(docs)
-    docs.mapInArrow(sketch_batches, SKETCH).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
+    sketches = store(docs.mapInArrow(sketch_batches, SKETCH), f"{folder}/sketches")
     identity = ["set_a", "set_b", "n_shingles"]
-    sketches.groupBy(identity).agg(F.min("doc_id").alias("class_id")).write.parquet(f"{folder}/classes")
-    classes = spark.read.parquet(f"{folder}/classes")
+    classes = store(sketches.groupBy(identity).agg(F.min("doc_id").alias("class_id")), f"{folder}/classes")
     members = sketches.select("doc_id", *identity).join(classes, identity).select("doc_id", "n_shingles", "class_id")
 
     heads = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")

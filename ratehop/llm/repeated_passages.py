@@ -27,7 +27,7 @@ from ratehop.llm.banding import linked_groups
 from ratehop.llm.documents import ids_and_texts
 from ratehop.llm.shared_windows import shared_windows, sliding
 from ratehop.llm.text_arrays import Words, mix, shingles, slices, split_words, text_bytes, word_hashes
-from ratehop.session import scratch_dir, table_path
+from ratehop.session import scratch_dir, store, table_path
 
 SIMILARITY = 0.75
 MIN_SENTENCE_WORDS = 8
@@ -133,16 +133,12 @@ def sentence_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def repeated_sentences(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Sentences with a similar one elsewhere: ``doc_id, word, n_words, begin, finish, first_doc_id``."""
-    spark = docs.sparkSession
-    folder = scratch_dir(spark, "repeated-passages")
-    docs = ids_and_texts(docs)
-    docs.mapInArrow(sentence_batches, SENTENCE).write.option("compression", "zstd").parquet(f"{folder}/sentences")
-    sentences = spark.read.parquet(f"{folder}/sentences")
+    folder = scratch_dir(docs.sparkSession, "repeated-passages")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return store(frame, f"{folder}/{name}", "zstd")
 
+    sentences = stored(ids_and_texts(docs).mapInArrow(sentence_batches, SENTENCE), "sentences")
     texts = sentences.select("id", F.col("sentence").alias("text"))
     groups = stored(linked_groups(sentences.select("id", "size", "bands"), texts, similarity), "groups")
     members = sentences.select("id", "doc_id", "word", "n_words", "begin", "finish").join(groups.withColumnRenamed("vertex", "id"), "id", "left")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehop.llm.text_arrays import Words, mix, shingles, slices, split_words, word_hashes
-from ratehop.session import scratch_dir
+from ratehop.session import scratch_dir, store
 
 SPREAD = 21
 ANCHOR = "doc_id bigint, anchor bigint, before int, after int"
@@ -124,12 +124,10 @@ def shared_windows(docs: DataFrame, width: int, edges: Callable[[Words], tuple[n
     ``edges`` gives, for each word, where a piece that begins there and one that ends before it really
     begin and end, so a caller can leave out what should not open or close a stretch.
     """
-    spark = docs.sparkSession
-    folder = scratch_dir(spark, "shared-windows")
+    folder = scratch_dir(docs.sparkSession, "shared-windows")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return store(frame, f"{folder}/{name}", "zstd")
 
     def repeated(rows: DataFrame, key: str) -> DataFrame:
         ids = rows.groupBy(key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
