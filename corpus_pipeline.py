@@ -22,7 +22,7 @@ from ratehop.llm.lexical_packing import pack_documents
 from ratehop.llm.near_duplicates import near_duplicate_groups
 from ratehop.llm.repeated_passages import remove_repeated_passages
 from ratehop.llm.word_tokens import tokenizer_path
-from ratehop.session import scratch_dir, table_path
+from ratehop.session import scratch_dir, store, table_path
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -83,8 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        docs = store(stage(spark, docs, sf_dir), f"{folder}/{number}")
     return docs
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehop.session import scratch_dir
+from ratehop.session import scratch_dir, store
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -36,12 +36,10 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
     Direction, repeated edges and self-loops change nothing (a vertex with only a self-loop
     is its own component); edges with a NULL end are ignored. Vertices are 64-bit integers.
     """
-    spark = edges.sparkSession
-    folder = scratch_dir(spark, "components")
+    folder = scratch_dir(edges.sparkSession, "components")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return store(frame, f"{folder}/{name}")
 
     def digest(frame: DataFrame) -> tuple:
         return tuple(frame.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())

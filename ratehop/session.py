@@ -11,9 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(app_name: str = "ratehop", master: str | None = None, **conf: str) -> SparkSession:
@@ -64,6 +65,25 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ratehop/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store(frame: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
+    """Write ``frame`` to the new folder ``path`` as Parquet and return the stored table.
+
+    Its shuffle files leave the executors' disks once the table is written, so a job of
+    many steps never holds more than one step's shuffles.
+    """
+    spark = frame.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        frame.write.option("compression", compression).parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one input table (a Parquet file or folder) inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
