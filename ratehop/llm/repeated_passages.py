@@ -141,11 +141,16 @@ def repeated_sentences(docs: DataFrame, similarity: float = SIMILARITY) -> DataF
     sentences = stored(ids_and_texts(docs).mapInArrow(sentence_batches, SENTENCE), "sentences")
     texts = sentences.select("id", F.col("sentence").alias("text"))
     groups = stored(linked_groups(sentences.select("id", "size", "bands"), texts, similarity), "groups")
-    members = sentences.select("id", "doc_id", "word", "n_words", "begin", "finish").join(groups.withColumnRenamed("vertex", "id"), "id", "left")
-    members = members.withColumn("component", F.coalesce("component", "id")).drop("id")
-    owners = members.groupBy("component").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    owners = stored(owners.where("first_doc_id < last_doc_id").drop("last_doc_id"), "owners")
-    return members.join(owners, "component").drop("component")
+    # Most sentences stand in one document and resemble no other. They leave before any place is shuffled.
+    ends = [F.min("first_doc_id").alias("first_doc_id"), F.max("last_doc_id").alias("last_doc_id")]
+    held = sentences.select("id", F.col("doc_id").alias("first_doc_id"), F.col("doc_id").alias("last_doc_id"))
+    held = held.groupBy("id").agg(*ends).join(groups.withColumnRenamed("vertex", "id"), "id", "left")
+    held = stored(held.where("component IS NOT NULL OR first_doc_id < last_doc_id"), "held")
+    held = held.withColumn("component", F.coalesce("component", "id"))
+    owners = held.groupBy("component").agg(*ends).where("first_doc_id < last_doc_id").select("component", "first_doc_id")
+    repeated = stored(held.select("id", "component").join(owners, "component").drop("component"), "repeated")
+    places = sentences.select("id", "doc_id", "word", "n_words", "begin", "finish")
+    return stored(places.join(repeated, "id").drop("id"), "places")
 
 
 def joined_runs(rows: DataFrame, gap: int, kind: str = "removed") -> DataFrame:

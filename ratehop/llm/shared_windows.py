@@ -144,5 +144,5 @@ def shared_windows(docs: DataFrame, width: int, edges: Callable[[Words], tuple[n
     )
     spans = stored(docs.join(shared, "doc_id").mapInArrow(_spans(width, edges), SPAN), "spans")
     open_ends = spans.where("window IS NOT NULL").drop("first_doc_id")
-    confirmed = open_ends.join(repeated(open_ends, "window"), "window").drop("window")
+    confirmed = stored(open_ends.join(stored(repeated(open_ends, "window"), "windows"), "window").drop("window"), "confirmed")
     return spans.where("window IS NULL").drop("window").unionByName(confirmed)
