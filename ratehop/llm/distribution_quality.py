@@ -1,10 +1,10 @@
 """Quality rules from word counts and from distribution divergence, in DataFrame functions only.
 
 Each document gets two histograms: its characters by class, and its words by a list of
-common function words plus one bin for all others. The same histograms, averaged over all
-documents of a language that pass the base rules, are the references. A document is kept
-when both of its histograms lie within a Jensen-Shannon distance of one language's
-reference; texts too short for a stable histogram are not judged by it.
+common function words plus one bin for all others. For each language that the table names,
+the same histograms, averaged over all its documents that pass the base rules, are a
+reference. A document is kept when both of its histograms lie within a Jensen-Shannon
+distance of one language's reference; texts too short for a stable histogram are not judged by it.
 """
 
 from __future__ import annotations
@@ -111,7 +111,7 @@ def _references(shares: DataFrame) -> Column | None:
     """An array with the mean histograms of each language; None where no language has texts to learn from."""
     sizes = {"char_shares": len(CHARACTER_CLASSES) + 2, "word_shares": len(VOCABULARY) + 1}
     means = [F.avg(F.col(name)[k]).alias(f"{name}_{k}") for name, n in sizes.items() for k in range(n)]
-    known = shares.where(F.col("lang").isin(list(COMMON_WORDS)) & ~F.col("base_failed"))
+    known = shares.where(F.col("lang").isNotNull() & ~F.col("base_failed"))
     found = []
     for row in known.where(F.col("n_words") >= MIN_COMPARED_WORDS).groupBy("lang").agg(*means).orderBy("lang").collect():
         parts = [F.lit([row[f"{name}_{k}"] for k in range(n)]).cast("array<double>").alias(name) for name, n in sizes.items()]

@@ -52,6 +52,14 @@ def test_empty_table_and_no_reference(documents, prose):
     assert judge_distributions(unknown).first().kept
 
 
+def test_every_language_of_the_table_has_a_reference(spark, prose):
+    arabic = str.maketrans({chr(97 + i): chr(0x0627 + i) for i in range(20)})  # invented words in Arabic letters
+    rows = [(i, f"{prose(i, 80)} {ENGLISH}", "en") for i in range(4)]
+    rows += [(i, prose(i, 80).translate(arabic), "ar") for i in range(4, 8)]
+    got = judge_distributions(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
+    assert {(r.doc_id, r.kept, r.nearest_lang) for r in got} == {(i, True, lang) for i, _, lang in rows}
+
+
 def test_distance_of_known_distributions(spark):
     rows = [([0.5, 0.5, 0.0], [0.5, 0.5, 0.0]), ([1.0, 0.0, 0.0], [0.0, 0.0, 1.0]), ([1.0, 0.0, 0.0], [0.5, 0.5, 0.0])]
     frame = spark.createDataFrame(rows, "a array<double>, b array<double>")
