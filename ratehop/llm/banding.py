@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ratehop.llm.text_arrays import shingle_sets, slices
 from ratehop.operators.components import connected_components
-from ratehop.session import scratch_dir, store
+from ratehop.session import Scratch
 
 BLOCK_ROWS = 512
 COLUMNS = 4096
@@ -86,12 +86,9 @@ def linked_groups(
     Jaccard similarity of at least ``similarity``, which is checked on the texts.
     ``plausible`` may drop pairs ``(a, b)`` that a cheaper estimate rules out.
     """
-    folder = scratch_dir(items.sparkSession, "linked-groups")
+    stored = Scratch(items.sparkSession, "linked-groups", "zstd")
     percent = round(100 * similarity)
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        return store(frame, f"{folder}/{name}", "zstd")
-
     # Few bands hold two different texts. Their keys, and later the texts' ids, are stored before they are
     # joined: Spark then knows their size, and shuffles the large side only where they do not fit a broadcast.
     in_bands = items.select("id", "size", F.explode("bands").alias("band"))
@@ -142,4 +139,6 @@ def linked_groups(
 
     blocks = side(members.where("outside"), True).union(side(members, False)).join(texts, "id")
     more = stored(blocks.groupBy("call", "x", "y").applyInArrow(_similar_in_block(percent), LINK), "more-links")
-    return connected_components(links.union(more), "a", "b")
+    groups = connected_components(links.union(more), "a", "b")
+    stored.drop()
+    return groups

@@ -27,7 +27,7 @@ from ratehop.llm.banding import linked_groups
 from ratehop.llm.documents import ids_and_texts
 from ratehop.llm.shared_windows import shared_windows, sliding
 from ratehop.llm.text_arrays import Words, mix, shingles, slices, split_words, text_bytes, word_hashes
-from ratehop.session import scratch_dir, store, table_path
+from ratehop.session import Scratch, table_path
 
 SIMILARITY = 0.75
 MIN_SENTENCE_WORDS = 8
@@ -133,10 +133,7 @@ def sentence_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def repeated_sentences(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Sentences with a similar one elsewhere: ``doc_id, word, n_words, begin, finish, first_doc_id``."""
-    folder = scratch_dir(docs.sparkSession, "repeated-passages")
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        return store(frame, f"{folder}/{name}", "zstd")
+    stored = Scratch(docs.sparkSession, "repeated-passages", "zstd")
 
     sentences = stored(ids_and_texts(docs).mapInArrow(sentence_batches, SENTENCE), "sentences")
     texts = sentences.select("id", F.col("sentence").alias("text"))
@@ -150,7 +147,9 @@ def repeated_sentences(docs: DataFrame, similarity: float = SIMILARITY) -> DataF
     owners = held.groupBy("component").agg(*ends).where("first_doc_id < last_doc_id").select("component", "first_doc_id")
     repeated = stored(held.select("id", "component").join(owners, "component").drop("component"), "repeated")
     places = sentences.select("id", "doc_id", "word", "n_words", "begin", "finish")
-    return stored(places.join(repeated, "id").drop("id"), "places")
+    places = stored(places.join(repeated, "id").drop("id"), "places")
+    stored.drop("sentences", "groups", "held", "repeated")
+    return places
 
 
 def joined_runs(rows: DataFrame, gap: int, kind: str = "removed") -> DataFrame:

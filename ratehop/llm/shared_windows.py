@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehop.llm.text_arrays import Words, mix, shingles, slices, split_words, word_hashes
-from ratehop.session import scratch_dir, store
+from ratehop.session import Scratch
 
 SPREAD = 21
 ANCHOR = "doc_id bigint, anchor bigint, before int, after int"
@@ -124,10 +124,7 @@ def shared_windows(docs: DataFrame, width: int, edges: Callable[[Words], tuple[n
     ``edges`` gives, for each word, where a piece that begins there and one that ends before it really
     begin and end, so a caller can leave out what should not open or close a stretch.
     """
-    folder = scratch_dir(docs.sparkSession, "shared-windows")
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        return store(frame, f"{folder}/{name}", "zstd")
+    stored = Scratch(docs.sparkSession, "shared-windows", "zstd")
 
     def repeated(rows: DataFrame, key: str) -> DataFrame:
         ids = rows.groupBy(key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
@@ -135,6 +132,7 @@ def shared_windows(docs: DataFrame, width: int, edges: Callable[[Words], tuple[n
 
     found = stored(docs.mapInArrow(_anchors(width), ANCHOR), "anchors")
     hits = stored(found.join(stored(repeated(found, "anchor"), "repeated"), "anchor"), "hits")
+    stored.drop("anchors", "repeated")
     ends = hits.groupBy("anchor").agg(
         F.expr("min(before) < max(before)").alias("opens"), F.expr("min(after) < max(after)").alias("closes")
     )
@@ -143,6 +141,8 @@ def shared_windows(docs: DataFrame, width: int, edges: Callable[[Words], tuple[n
         F.collect_list(F.struct("anchor", "first_doc_id", "opens", "closes")).alias("shared")
     )
     spans = stored(docs.join(shared, "doc_id").mapInArrow(_spans(width, edges), SPAN), "spans")
+    stored.drop("hits")
     open_ends = spans.where("window IS NOT NULL").drop("first_doc_id")
     confirmed = stored(open_ends.join(stored(repeated(open_ends, "window"), "windows"), "window").drop("window"), "confirmed")
+    stored.drop("windows")
     return spans.where("window IS NULL").drop("window").unionByName(confirmed)

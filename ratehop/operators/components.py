@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehop.session import scratch_dir, store
+from ratehop.session import Scratch
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -36,10 +36,7 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
     Direction, repeated edges and self-loops change nothing (a vertex with only a self-loop
     is its own component); edges with a NULL end are ignored. Vertices are 64-bit integers.
     """
-    folder = scratch_dir(edges.sparkSession, "components")
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        return store(frame, f"{folder}/{name}")
+    stored = Scratch(edges.sparkSession, "components")
 
     def digest(frame: DataFrame) -> tuple:
         return tuple(frame.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
@@ -56,6 +53,7 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
         step += 1
         large = stored(_large_star(current).distinct(), f"{step}-large")
         current = stored(_small_star(large).distinct(), f"{step}-small")
+        stored.drop(f"{step}-large", *([f"{step - 1}-small"] if step > 1 else []))
     stars = current.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
     roots = current.select("v").union(loops).distinct().select(F.col("v").alias("vertex"), F.col("v").alias("component"))
     return stars.union(roots.join(stars, "vertex", "left_anti"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from ratehop.llm.repeated_passages import remove_repeated_passages, repeated_passages
+from ratehop.session import checkpoint_root
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -60,3 +63,13 @@ def test_documents_left_blank_go_and_n_chars_follows(spark, prose):
 def test_empty_table(documents):
     assert repeated_passages(documents(["x"]).limit(0)).count() == 0
     assert remove_repeated_passages(documents(["x"]).limit(0)).count() == 0
+
+
+def test_only_tables_that_the_result_reads_stay(spark, documents, prose):
+    folder = f"{checkpoint_root(spark)}/ratehop"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    found = repeated_passages(documents([prose(1, 60), prose(1, 60), prose(2, 60)]))
+    names = ("repeated-passages", "shared-windows", "linked-groups")
+    left = {table for run in set(os.listdir(folder)) - before if run.startswith(names) for table in os.listdir(f"{folder}/{run}")}
+    assert left == {"places", "spans", "confirmed"}
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1]

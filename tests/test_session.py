@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from ratehop.session import SHUFFLE_CLEANUP_SETTING, scratch_dir, store
+from ratehop.session import SHUFFLE_CLEANUP_SETTING, Scratch, scratch_dir, store
 
 
 def test_stored_steps_read_back_and_leave_the_session_as_it_was(spark):
@@ -19,3 +22,15 @@ def test_stored_steps_read_back_and_leave_the_session_as_it_was(spark):
         assert counts.count() == 7  # a frame whose shuffles are gone runs again
         assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) == before
     spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+def test_only_own_tables_are_dropped(spark):
+    stored, other = Scratch(spark, "dropped"), Scratch(spark, "kept")
+    first, second = stored(spark.range(3), "first"), stored(spark.range(4), "second")
+    other(spark.range(5), "first")
+    stored.drop("first")
+    assert os.listdir(stored.folder) == ["second"] and os.listdir(other.folder) == ["first"] and second.count() == 4
+    with pytest.raises(KeyError):
+        stored.drop("first")
+    stored.drop()
+    assert os.listdir(stored.folder) == []
