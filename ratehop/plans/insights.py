@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ratehop.operators import graph as g
 from ratehop.operators.aggregate import first_per_key
+from ratehop.operators.joins import shuffle_width
 from ratehop.operators.ranking import top_k
 from ratehop.plans import inputs
 from ratehop.plans.ratings import DATE_PATTERN
 from ratehop.plans.sql_fragments import edge_fields, parsed_titles, rating_fields, sql_rule
 from ratehop.session import scratch_dir
+from ratehop.sources.tables import read_rating_lines
 
 STARS = (1, 2, 3, 4, 5)
 
@@ -102,13 +104,25 @@ GROUP BY dst ORDER BY followers DESC, account LIMIT {MOST_FOLLOWED}
 """
 
 
+RATINGS_A_TASK = 1 << 20
+
+
+def _dealt(spark: SparkSession, tables_dir: str, rated: DataFrame) -> DataFrame:
+    """``rated`` with all ratings of a movie by a user in one task, and about a million lines in each task.
+
+    The number of tasks follows the number of lines, so what one task groups in memory does not grow with the table.
+    """
+    lines = read_rating_lines(spark, tables_dir, ["line"]).count()
+    return rated.repartition(max(shuffle_width(spark), -(-lines // RATINGS_A_TASK)), "user_id", "movie_id")
+
+
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: valid (whole-rule) ratings, distinct movies rated, and the share of all valid
     ratings, heaviest raters first. Heavy raters are what skews joins on the user id; the
     per-user counts are partial aggregates, so they never gather one user's rows in a task."""
-    rated = inputs.ratings(spark, tables_dir, "whole")
+    rated = _dealt(spark, tables_dir, inputs.ratings(spark, tables_dir, "whole").select("user_id", "movie_id"))
     # Two grouped steps instead of a distinct aggregate: (user, movie) counts are
-    # pre-aggregated per task, then each user sums them and counts its movie rows.
+    # complete in each task, then each user sums them and counts its movie rows.
     per_pair = rated.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
     per_user = per_pair.groupBy("user_id").agg(
         F.sum("n").cast("bigint").alias("ratings"), F.count(F.lit(1)).alias("movies")

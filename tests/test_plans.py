@@ -6,7 +6,10 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from ratehop.plans import graph, insights, rankings, ratings
+from tests.conftest import write_tables
 
 
 def plan_of(df) -> str:
@@ -108,3 +111,19 @@ def test_long_texts_are_not_broadcast(spark):
     long = spark.range(100).selectExpr("id", f"repeat('x', {broadcast_limit_bytes(spark) // 50}) AS title")
     assert not fits_broadcast(long)
     assert fits_broadcast(long.selectExpr("id", "left(title, 10) AS title"))
+
+
+@pytest.mark.parametrize("job", ["user_activity"])
+def test_tasks_follow_the_number_of_rating_lines(spark, workdir, monkeypatch, job):
+    """One task groups a bounded number of lines, however many there are."""
+    tables = write_tables(spark, workdir, ratings=[f"{i % 7},{i},{i % 5 + 1},2015-01-0{i % 9 + 1}" for i in range(200)] * 2)
+    widths, dealt = [], insights._dealt
+
+    def watched(*args):
+        rows = dealt(*args)
+        widths.append(rows.rdd.getNumPartitions())
+        return rows
+
+    monkeypatch.setattr(insights, "RATINGS_A_TASK", 20)
+    monkeypatch.setattr(insights, "_dealt", watched)
+    assert getattr(insights, job)(spark, tables).count() == 200 and widths == [20]
