@@ -221,8 +221,9 @@ def latest_ratings(spark: SparkSession, tables_dir: str, output_path: str | None
     rated = inputs.ratings(spark, tables_dir, "dated")
     day = F.try_to_date("rated_on", "yyyy-MM-dd")
     rated = rated.where(F.col("rated_on").rlike(DATE_PATTERN)).select("movie_id", "user_id", "rating", day.alias("rated_on"))
+    rated = _dealt(spark, tables_dir, rated.where("rated_on IS NOT NULL"))
     # The highest rating of a day is a plain maximum; only one row per day competes for the latest.
-    days = rated.where("rated_on IS NOT NULL").groupBy("movie_id", "user_id", "rated_on").agg(F.max("rating").alias("rating"))
+    days = rated.groupBy("movie_id", "user_id", "rated_on").agg(F.max("rating").alias("rating"))
     latest = days.groupBy("movie_id", "user_id").agg(F.max(F.struct("rated_on", "rating")).alias("latest"))
     path = output_path or scratch_dir(spark, "latest-ratings")
     latest.select("movie_id", "user_id", "latest.rating", "latest.rated_on").write.parquet(path)

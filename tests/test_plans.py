@@ -113,7 +113,7 @@ def test_long_texts_are_not_broadcast(spark):
     assert fits_broadcast(long.selectExpr("id", "left(title, 10) AS title"))
 
 
-@pytest.mark.parametrize("job", ["user_activity"])
+@pytest.mark.parametrize("job", ["user_activity", "latest_ratings"])
 def test_tasks_follow_the_number_of_rating_lines(spark, workdir, monkeypatch, job):
     """One task groups a bounded number of lines, however many there are."""
     tables = write_tables(spark, workdir, ratings=[f"{i % 7},{i},{i % 5 + 1},2015-01-0{i % 9 + 1}" for i in range(200)] * 2)
