@@ -3,9 +3,8 @@
 Texts that share a band key are candidates. Only the components of their links matter, so
 the search first compares the members of each bucket with its hub, the member that meets
 the most other texts. What such a hub did not link is then compared with the hub's other
-members in blocks of fixed size, inside the tasks, which return true links alone. Buckets
-are counted with partial aggregates and met through equi-joins, which Spark splits when
-one key holds very many rows.
+members in blocks of fixed size, inside the tasks, which return true links alone. Most
+buckets hold a single text; they are ruled out first, before anything is joined.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehop.llm.shared_keys import in_blocks, with_several_owners
 from ratehop.llm.text_arrays import shingle_sets, slices
 from ratehop.operators.components import connected_components
 from ratehop.session import Scratch
@@ -24,6 +24,16 @@ from ratehop.session import Scratch
 BLOCK_ROWS = 512
 COLUMNS = 4096
 LINK = "a bigint, b bigint"
+IN_BAND = "band bigint, id bigint, size bigint"
+
+
+def _in_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each band of each text."""
+    for batch in batches:
+        bands = batch.column("bands")
+        row = np.repeat(np.arange(batch.num_rows), bands.value_lengths().to_numpy())
+        columns = [bands.flatten(), *(pa.array(batch.column(c).to_numpy()[row].astype(np.int64)) for c in ("id", "size"))]
+        yield pa.record_batch(columns, names=["band", "id", "size"])
 
 
 def _similar_pairs(percent: int):
@@ -60,7 +70,7 @@ def _similar_in_block(percent: int):
         common = np.zeros((left.sum(), (~left).sum()), np.float32)
         for at in range(0, len(shared), COLUMNS):
             a, b = np.searchsorted(column, [at, at + COLUMNS])
-            held = np.zeros((block.num_rows, COLUMNS), np.float32)
+            held = np.zeros((block.num_rows, min(COLUMNS, len(shared) - at)), np.float32)
             held[row[a:b], column[a:b] - at] = 1
             common += held[left] @ held[~left].T
         size, (part, ids, hub) = np.diff(begin), (block.column(c).to_numpy() for c in ("part", "id", "hub"))
@@ -89,12 +99,11 @@ def linked_groups(
     stored = Scratch(items.sparkSession, "linked-groups", "zstd")
     percent = round(100 * similarity)
 
-    # Few bands hold two different texts. Their keys, and later the texts' ids, are stored before they are
-    # joined: Spark then knows their size, and shuffles the large side only where they do not fit a broadcast.
-    in_bands = items.select("id", "size", F.explode("bands").alias("band"))
-    crowded = in_bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    crowded = stored(crowded.where("low < high").select("band"), "crowded")
-    met = stored(in_bands.join(crowded, "band").distinct(), "met")
+    # Few bands hold two different texts. The texts' ids are stored before they are joined: Spark then
+    # knows their size, and shuffles the large side only where they do not fit a broadcast.
+    n_bands = items.agg(F.sum(F.size("bands"))).first()[0] or 0
+    met = in_blocks(items.select("id", "size", "bands"), IN_BAND, n_bands, with_several_owners, IN_BAND, _in_bands)
+    met = stored(met, "met")
     texts = texts.join(stored(met.select("id").distinct(), "compared"), "id", "left_semi")
     texts = stored(texts.dropDuplicates(["id"]), "texts")
     known = met.join(met.groupBy("band").agg(F.count("*").alias("met")), "band").groupBy("id").agg(F.sum("met").alias("known"))

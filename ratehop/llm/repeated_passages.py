@@ -110,9 +110,10 @@ def sentence_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         at, to = words.start[first], words.end[last]
         raw = words.data.tobytes()
         sentences = [raw[i:j] for i, j in zip(at, to)]
-        if (words.start[1:] == words.end[:-1]).any():  # characters that count as words
-            spans = list(zip(words.start.tolist(), words.end.tolist()))
-            sentences = [b" ".join(raw[i:j] for i, j in spans[a : b + 1]) for a, b in zip(first, last)]
+        touching = np.concatenate([[0], np.cumsum(words.start[1:] == words.end[:-1])])
+        for k in np.flatnonzero(touching[last] > touching[first]):  # characters that count as words
+            a, b = first[k], last[k] + 1
+            sentences[k] = b" ".join(raw[i:j] for i, j in zip(words.start[a:b], words.end[a:b]))
         yield pa.record_batch(
             [
                 pa.array(content.view(np.int64)),
@@ -152,20 +153,20 @@ def repeated_sentences(docs: DataFrame, similarity: float = SIMILARITY) -> DataF
     return places
 
 
-def joined_runs(rows: DataFrame, gap: int, kind: str = "removed") -> DataFrame:
-    """Pieces of a document and one ``kind`` with fewer than ``gap`` words between them as one row."""
-    order = Window.partitionBy("doc_id", kind).orderBy("word", "n_words")
+def joined_runs(rows: DataFrame) -> DataFrame:
+    """Pieces of a document that overlap or touch as one row, removed ones apart from kept ones."""
+    order = Window.partitionBy("doc_id", "removed").orderBy("word", "n_words")
     previous_end = F.max(F.col("word") + F.col("n_words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = rows.withColumn("opens", F.when(F.col("word") - previous_end < gap, 0).otherwise(1))
+    runs = rows.withColumn("opens", F.when(F.col("word") - previous_end < 1, 0).otherwise(1))
     runs = runs.withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return (
-        runs.groupBy("doc_id", kind, "run")
+        runs.groupBy("doc_id", "removed", "run")
         .agg(
             F.min("word").alias("word"),
             (F.max(F.col("word") + F.col("n_words")) - F.min("word")).cast("bigint").alias("n_words"),
             F.min("begin").alias("begin"),
             F.max("finish").alias("finish"),
-            F.min("first_doc_id").alias("first_doc_id") if kind == "removed" else F.first("removed").alias("removed"),
+            F.min("first_doc_id").alias("first_doc_id"),
         )
         .drop("run")
     )
@@ -211,11 +212,10 @@ def repeated_passages(
     row, nor does a table without repeats.
     """
     removed = F.col("doc_id") > F.col("first_doc_id")
-    similar = joined_runs(repeated_sentences(docs, similarity).withColumn("removed", removed), 1)
+    similar = joined_runs(repeated_sentences(docs, similarity).withColumn("removed", removed))
     width = min(min_words, MIN_PASSAGE_WORDS)
     shared = shared_windows(ids_and_texts(docs), width, passage_edges).withColumn("removed", removed)
-    shared = without_chance_words(joined_runs(shared, 1, "first_doc_id"))
-    passages = long_enough(joined_runs(similar.unionByName(shared), 1), min_words)
+    passages = long_enough(joined_runs(similar.unionByName(without_chance_words(shared))), min_words)
     return passages.select("doc_id", "begin", "finish", "n_words", "first_doc_id", "removed")
 
 

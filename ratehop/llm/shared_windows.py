@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehop.llm.shared_keys import in_blocks
 from ratehop.llm.text_arrays import Words, mix, shingles, slices, split_words, word_hashes
 from ratehop.session import Scratch
 
 SPREAD = 21
 ANCHOR = "doc_id bigint, anchor bigint, before int, after int"
 SPAN = "doc_id bigint, word int, n_words int, begin bigint, finish bigint, window bigint, first_doc_id bigint"
+STRETCH = "doc_id bigint, word int, n_words int, begin bigint, finish bigint, first_doc_id bigint"
 
 
 def sliding(reduce: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
@@ -117,10 +119,25 @@ def _spans(width: int, edges: Callable[[Words], tuple[np.ndarray, np.ndarray]]):
     return run
 
 
+def _stretches(pieces: pa.Table) -> pa.Table:
+    """Pieces of a document and one first document that overlap or touch, as one row."""
+    pieces = pieces.sort_by([(c, "ascending") for c in ("doc_id", "first_doc_id", "word")])
+    doc, first, word, n_words = (pieces.column(c).to_numpy().astype(np.int64) for c in ("doc_id", "first_doc_id", "word", "n_words"))
+    other = np.concatenate([[True], (doc[1:] != doc[:-1]) | (first[1:] != first[:-1])])
+    base = np.cumsum(other) << 32
+    end = np.maximum.accumulate(base + word + n_words)
+    head = np.flatnonzero(np.concatenate([[True], (base + word)[1:] > end[:-1]]))
+    tail = np.append(head[1:], len(word)) - 1
+    begin = np.minimum.reduceat(pieces.column("begin").to_numpy(), head)
+    finish = np.maximum.reduceat(pieces.column("finish").to_numpy(), head)
+    columns = [doc[head], word[head].astype(np.int32), (end[tail] - base[tail] - word[head]).astype(np.int32), begin, finish, first[head]]
+    return pa.table(columns, names=[c.split()[0] for c in STRETCH.split(", ")])
+
+
 def shared_windows(docs: DataFrame, width: int, edges: Callable[[Words], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Stretches of at least ``width`` words that another document has too, in overlapping pieces.
+    """Stretches of at least ``width`` words that another document has too.
 
-    Columns: ``doc_id, word, n_words, begin, finish, first_doc_id`` (the smallest id with the piece).
+    Columns: ``doc_id, word, n_words, begin, finish, first_doc_id`` (the smallest id with each window of it).
     ``edges`` gives, for each word, where a piece that begins there and one that ends before it really
     begin and end, so a caller can leave out what should not open or close a stretch.
     """
@@ -145,4 +162,5 @@ def shared_windows(docs: DataFrame, width: int, edges: Callable[[Words], tuple[n
     open_ends = spans.where("window IS NOT NULL").drop("first_doc_id")
     confirmed = stored(open_ends.join(stored(repeated(open_ends, "window"), "windows"), "window").drop("window"), "confirmed")
     stored.drop("windows")
-    return spans.where("window IS NULL").drop("window").unionByName(confirmed)
+    pieces = spans.where("window IS NULL").drop("window").unionByName(confirmed)
+    return in_blocks(pieces, STRETCH, pieces.count(), _stretches, STRETCH)
